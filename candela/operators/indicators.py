@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candela.functions import pct_change, round_half_away
+from candela.functions import clip, pct_change, round_half_away
 
 KEY = "ticker"
 ORDER = "date"
@@ -227,18 +227,55 @@ def technical_indicators(df: DataFrame, rsi_period: int = 14, fast: int = 12, sl
 # ---------------------------------------------------------------------------
 # Truncated recurrences (JVM only)
 # ---------------------------------------------------------------------------
+#
+# A gap-aware exponential mean is a chain of affine steps y_t = A_t * y + B_t:
+# A = 1, B = 0 on a missing input; the first value seeds y = x; a value after
+# k missing inputs has d = (1 - a) ** (k + 1), A = d / (d + a) and
+# B = a * x / (d + a).  Over a span starting at r, with L_t the running sum of
+# log A since r, y_t = exp(L_t) * sum_{s <= t} B_s * exp(-L_s): two running
+# sums, which Spark windows compute in one pass each.  Each ticker is cut into
+# blocks of ``window`` rows and every block is evaluated over the span that
+# starts one block earlier, so each row sees at least ``window`` rows of
+# history and |L| stays below 2 * window * -log(1 - a), far from overflow.
+
+
+def _steps(x: Column, k: Column, a: float):
+    """log A and B of each row, given the count k of missing inputs before it."""
+    d = F.pow(F.lit(1.0 - a), (k + 1).cast("double"))
+    log_a = F.log(d / (d + F.lit(a)))
+    b = F.lit(a) * x / (d + F.lit(a))
+    return log_a, b
 
 
-def _ema_step(y: Column, k: Column, x: Column, a: float):
-    """One step of the gap-aware exponential mean as (new mean, missing count)."""
-    d = F.pow(F.lit(1.0 - a), (k + 1).cast("double"))
-    new_y = (
-        F.when(x.isNull(), y)
-        .when(y.isNull(), x)
-        .otherwise((d * y + F.lit(a) * x) / (d + F.lit(a)))
+def _missing_run(x: Column, w) -> Column:
+    """Missing inputs since the previous value (0 when the previous row has one)."""
+    last_idx = F.last(F.when(x.isNotNull(), F.col("_idx")), ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, -1)
     )
-    new_k = F.when(x.isNull() & y.isNotNull(), k + 1).otherwise(F.lit(0))
-    return new_y, new_k
+    return F.coalesce(F.col("_idx") - last_idx - 1, F.lit(0))
+
+
+def _span_mean(df: DataFrame, x: str, a: float, out: str, span_w, ticker_w=None) -> DataFrame:
+    """Add ``out``, the exponential mean of ``x`` restarted at each span's first value."""
+    running = span_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    xc = F.col(x)
+    if ticker_w is None:
+        k = F.lit(0)
+    else:
+        k = F.col(f"_{x}_k")
+    log_a, b = _steps(xc, k, a)
+    seen = F.count(xc).over(running)
+    df = df.withColumn(f"_{x}_n", seen)
+    n = F.col(f"_{x}_n")
+    step = xc.isNotNull() & (n >= 2)
+    seed = xc.isNotNull() & (n == 1)
+    df = df.withColumn(
+        f"_{x}_L", F.sum(F.when(step, log_a).otherwise(F.lit(0.0))).over(running)
+    )
+    weight = F.when(seed, xc).when(step, b).otherwise(F.lit(0.0)) * F.exp(-F.col(f"_{x}_L"))
+    df = df.withColumn(f"_{x}_S", F.sum(weight).over(running))
+    mean = F.when(n >= 1, F.exp(F.col(f"_{x}_L")) * F.col(f"_{x}_S"))
+    return df.withColumn(out, mean).drop(f"_{x}_n", f"_{x}_L", f"_{x}_S")
 
 
 def _half_even4(x: Column) -> Column:
@@ -253,70 +290,56 @@ def truncated_indicators(
     slow: int = 26,
     signal: int = 9,
 ) -> DataFrame:
-    """RSI and MACD from the last ``window`` rows of each ticker, without Python.
-
-    Each row folds its own trailing window (``collect_list`` over a bounded
-    ROWS frame, then ``aggregate``), seeding every mean at the window's first
-    value.  An exponential weight left out after ``window`` rows is below
-    ``(1 - a) ** window``: with the defaults at most about 1e-8 of the price
-    scale, so the rounded values stay within 0.0002 plus 1e-7 of the largest
-    close.  Work per row is bounded by ``window``, whatever the history length.
+    """RSI and MACD from at least the last ``window`` rows of each ticker, without Python.
+
+    A mean left out after ``window`` rows weighs below ``(1 - a) ** window``:
+    with the defaults at most about 1e-8 of the price scale, so the rounded
+    values stay within 0.0002 plus 1e-7 of the largest close.  Each row is
+    processed twice (once as history of the next block), and every step is a
+    running-frame window over (ticker, block), so the cost is linear in rows.
     """
     a_rsi = 1.0 / rsi_period
     a_fast, a_slow, a_sig = 2.0 / (fast + 1), 2.0 / (slow + 1), 2.0 / (signal + 1)
     w = ticker_window()
-    prev = F.lag("close").over(w)
-    change = F.col("close") - prev
-    steps = bronze.select(
+    change = F.col("close") - F.lag("close").over(w)
+    base = bronze.select(
         KEY,
         ORDER,
         "close",
-        F.collect_list(
-            F.struct(
-                F.when(change > 0, change).when(change.isNotNull(), F.lit(0.0)).alias("g"),
-                F.when(change < 0, -change).when(change.isNotNull(), F.lit(0.0)).alias("l"),
-                F.col("close").alias("c"),
-            )
-        ).over(w.rowsBetween(1 - window, 0)).alias("_w"),
+        (F.row_number().over(w) - 1).alias("_idx"),
+        F.when(change > 0, change).when(change.isNotNull(), F.lit(0.0)).alias("_gain"),
+        F.when(change < 0, -change).when(change.isNotNull(), F.lit(0.0)).alias("_loss"),
     )
-    null_d = F.lit(None).cast("double")
-    zero_i = F.lit(0)
-    init = F.struct(
-        null_d.alias("g"), zero_i.alias("kg"),
-        null_d.alias("l"), zero_i.alias("kl"),
-        null_d.alias("f"), zero_i.alias("kf"),
-        null_d.alias("s"), zero_i.alias("ks"),
-        null_d.alias("sig"), zero_i.alias("ksig"),
+    base = base.withColumns(
+        {f"_{c}_k": _missing_run(F.col(c), w) for c in ("close", "_gain", "_loss")}
     )
-
-    def merge(st, e):
-        g, kg = _ema_step(st["g"], st["kg"], e["g"], a_rsi)
-        lo, kl = _ema_step(st["l"], st["kl"], e["l"], a_rsi)
-        f, kf = _ema_step(st["f"], st["kf"], e["c"], a_fast)
-        s, ks = _ema_step(st["s"], st["ks"], e["c"], a_slow)
-        line = _half_even4(f - s)
-        sig, ksig = _ema_step(st["sig"], st["ksig"], line, a_sig)
-        return F.struct(
-            g.alias("g"), kg.alias("kg"), lo.alias("l"), kl.alias("kl"),
-            f.alias("f"), kf.alias("kf"), s.alias("s"), ks.alias("ks"),
-            sig.alias("sig"), ksig.alias("ksig"),
-        )
-
-    folded = steps.select(KEY, ORDER, "close", F.aggregate("_w", init, merge).alias("_st"))
-    g, lo = F.col("_st.g"), F.col("_st.l")
+    block = F.floor(F.col("_idx") / F.lit(window))
+    spans = base.withColumn("_block", block).withColumn(
+        "_span", F.explode(F.array(F.col("_block"), F.col("_block") + 1))
+    )
+    sw = Window.partitionBy(KEY, "_span").orderBy("_idx")
+    out = spans
+    out = _span_mean(out, "_gain", a_rsi, "_g", sw, w)
+    out = _span_mean(out, "_loss", a_rsi, "_l", sw, w)
+    out = _span_mean(out, "close", a_fast, "_f", sw, w)
+    out = _span_mean(out, "close", a_slow, "_s", sw, w)
+    out = out.withColumn("_line", _half_even4(F.col("_f") - F.col("_s")))
+    out = _span_mean(out, "_line", a_sig, "_sig", sw)
+    out = out.where(F.col("_span") == F.col("_block"))
+    g, lo = F.col("_g"), F.col("_l")
+    null_d = F.lit(None).cast("double")
     rsi_value = (
         F.when(g.isNull() | lo.isNull(), null_d)
-        .when((lo == 0) & (g > 0), F.lit(100.0))
-        .when(lo == 0, null_d)
+        .when((lo <= 0) & (g > 0), F.lit(100.0))
+        .when(lo <= 0, null_d)
         .otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / lo))
     )
-    line = _half_even4(F.col("_st.f") - F.col("_st.s"))
-    sig = _half_even4(F.col("_st.sig"))
-    return folded.select(
+    line, sig = F.col("_line"), _half_even4(F.col("_sig"))
+    return out.select(
         KEY,
         ORDER,
         "close",
-        _half_even4(rsi_value).alias("rsi_14"),
+        _half_even4(clip(rsi_value, 0.0, 100.0)).alias("rsi_14"),
         line.alias("macd"),
         sig.alias("macd_signal"),
         _half_even4(line - sig).alias("macd_hist"),
