@@ -39,16 +39,18 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 def resolve_periods(requests: DataFrame, silver: DataFrame) -> DataFrame:
     """Fill missing period ends with the earliest and latest Silver dates.
 
-    The bounds are one aggregated row, joined on a constant key as a broadcast.
+    The bounds are one aggregated row of two dates, read once and applied as
+    literals, so the request rows need no join for them.
     """
-    bounds = date_bounds(silver).withColumn("_one", F.lit(1))
-    out = requests.withColumn("_one", F.lit(1)).join(F.broadcast(bounds), "_one", "left")
-    return out.select(
+    bounds = date_bounds(silver).first()
+    first = F.lit(bounds["first_date"]).cast("date")
+    last = F.lit(bounds["last_date"]).cast("date")
+    return requests.select(
         *[c for c in requests.columns if c not in ("start_date", "end_date")],
-        F.coalesce("start_date", "first_date").alias("start_date"),
-        F.coalesce("end_date", "last_date").alias("end_date"),
-        F.col("first_date").alias("_data_first"),
-        F.col("last_date").alias("_data_last"),
+        F.coalesce("start_date", first).alias("start_date"),
+        F.coalesce("end_date", last).alias("end_date"),
+        first.alias("_data_first"),
+        last.alias("_data_last"),
     )
 
 

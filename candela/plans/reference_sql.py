@@ -17,9 +17,14 @@ from __future__ import annotations
 from candela import schemas
 
 
+def _isnan(c: str) -> str:
+    """NaN test on the value itself; DuckDB may fold ``isnan`` from file statistics that omit NaN."""
+    return f"(CAST({c} AS VARCHAR) IN ('nan', '-nan'))"
+
+
 def _num(c: str) -> str:
     """NaN as NULL."""
-    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+    return f"CASE WHEN {_isnan(c)} THEN NULL ELSE {c} END"
 
 
 def _ra(x: str, n: int) -> str:
@@ -229,14 +234,14 @@ FROM req LEFT JOIN keys ON keys.key = req.key
 WHERE req.request_id NOT IN (SELECT request_id FROM answered)
 """
 
-LANDING_QUALITY = """
+LANDING_QUALITY = f"""
 SELECT run_id, count(*) AS rows, count(DISTINCT ticker) AS tickers,
        count(*) - count(DISTINCT (ticker, date)) AS duplicate_rows,
-       count(*) FILTER (WHERE close IS NULL OR isnan(close)) AS missing_close,
-       count(*) FILTER (WHERE volume IS NULL OR isnan(volume)) AS missing_volume,
-       count(*) FILTER (WHERE NOT isnan(volume) AND volume <> floor(volume)) AS fractional_volume,
+       count(*) FILTER (WHERE close IS NULL OR {_isnan('close')}) AS missing_close,
+       count(*) FILTER (WHERE volume IS NULL OR {_isnan('volume')}) AS missing_volume,
+       count(*) FILTER (WHERE NOT {_isnan('volume')} AND volume <> floor(volume)) AS fractional_volume,
        count(*) FILTER (WHERE close = 0) AS zero_close,
-       count(*) FILTER (WHERE NOT isnan(high) AND NOT isnan(low) AND high < low) AS inverted_range,
+       count(*) FILTER (WHERE NOT {_isnan('high')} AND NOT {_isnan('low')} AND high < low) AS inverted_range,
        min(date) AS first_date, max(date) AS last_date
 FROM landed_bars GROUP BY run_id
 """
@@ -251,12 +256,12 @@ UNPIVOT_PRICES_KEEP_EMPTY = f"SELECT * FROM ({_PANEL_SLOTS})"
 
 UNPIVOT_PRICES = f"""
 SELECT * FROM ({_PANEL_SLOTS})
-WHERE NOT ((open IS NULL OR isnan(open)) AND (high IS NULL OR isnan(high)) AND (low IS NULL OR isnan(low))
-           AND (close IS NULL OR isnan(close)) AND (volume IS NULL OR isnan(volume)))
+WHERE NOT ((open IS NULL OR {_isnan('open')}) AND (high IS NULL OR {_isnan('high')}) AND (low IS NULL OR {_isnan('low')})
+           AND (close IS NULL OR {_isnan('close')}) AND (volume IS NULL OR {_isnan('volume')}))
 """
 
 _CELLS = [f"{f}_{t}" for t in schemas.WATCHLIST for f in schemas.PANEL_FIELDS]
-_MISSING_CELLS = " + ".join(f"CAST({c} IS NULL OR isnan({c}) AS INTEGER)" for c in _CELLS)
+_MISSING_CELLS = " + ".join(f"CAST({c} IS NULL OR {_isnan(c)} AS INTEGER)" for c in _CELLS)
 
 PANEL_QUALITY = f"""
 SELECT run_id, count(*) AS rows, count(*) - count(DISTINCT date) AS duplicate_rows,
