@@ -85,13 +85,17 @@ def adjust_ohlc(df: DataFrame) -> DataFrame:
     return df.withColumns(adjusted).drop("adj_close")
 
 
-def conform_prices(df: DataFrame) -> DataFrame:
-    """Bronze column order and types: NaN prices become NULL, volume whole shares as BIGINT."""
+def conform_prices(df: DataFrame, keep=()) -> DataFrame:
+    """Bronze column order and types: NaN prices become NULL, volume whole shares as BIGINT.
+
+    ``keep`` names extra columns carried through unchanged after the Bronze ones.
+    """
     return df.select(
         F.col("date").cast("date").alias("date"),
         F.col("ticker").cast("string").alias("ticker"),
         *[nan_to_null(c).cast("double").alias(c) for c in schemas.PRICE_FIELDS],
         whole_shares("volume").alias("volume"),
+        *keep,
     )
 
 
