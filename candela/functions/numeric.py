@@ -22,14 +22,12 @@ def _col(x) -> Column:
 def _half_away(y: Column) -> Column:
     """Nearest integer of a double, halves away from zero.
 
-    ``y - floor(y)`` is exact for doubles, so the tie test is exact too.
+    Spark's ``round`` at scale 0 rounds the shortest decimal form of the
+    double half-up.  A double's shortest form ends in ``.5`` only when the
+    double is that exact tie, so this is exact, and it reads ``y`` once, which
+    keeps a window or aggregate argument from being evaluated several times.
     """
-    fl = F.floor(y).cast("double")
-    frac = y - fl
-    up = fl + F.lit(1.0)
-    nearest = F.when(frac > 0.5, up).when(frac < 0.5, fl)
-    tie = F.when(y >= 0, up).otherwise(fl)
-    return F.when(F.isnan(y), y).otherwise(F.coalesce(nearest, tie))
+    return F.round(y, 0)
 
 
 def round_half_away(x, n: int = 0) -> Column:

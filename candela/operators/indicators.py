@@ -35,8 +35,8 @@ def ticker_window(key: str = KEY, order: str = ORDER):
 
 def daily_return(df: DataFrame, column: str = "close", out: str = "daily_return_pct") -> DataFrame:
     """``RA((close - prev) / prev * 100, 4)``; NULL on the first row or a zero previous close."""
-    prev = F.lag(column).over(ticker_window())
-    return df.withColumn(out, round_half_away(pct_change(F.col(column), prev), 4))
+    prev = df.withColumn("_prev", F.lag(column).over(ticker_window()))
+    return prev.withColumn(out, round_half_away(pct_change(F.col(column), F.col("_prev")), 4)).drop("_prev")
 
 
 def daily_range(df: DataFrame) -> DataFrame:
