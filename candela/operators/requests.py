@@ -32,8 +32,13 @@ def ticker_key(col: Column) -> Column:
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request id (repeated ids are exact copies), with the matching key."""
-    return requests.dropDuplicates(["request_id"]).withColumn("_key", ticker_key(F.col("ticker")))
+    """One row per request id, with the matching key.
+
+    Rows sharing a request id are exact copies, so a plain ``distinct`` over the
+    used columns removes them as a hash aggregate with map-side combining.
+    """
+    used = requests.select("request_id", "ticker", "start_date", "end_date").distinct()
+    return used.withColumn("_key", ticker_key(F.col("ticker")))
 
 
 def resolve_periods(requests: DataFrame, silver: DataFrame) -> DataFrame:

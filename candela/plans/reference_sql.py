@@ -321,6 +321,215 @@ FROM landed_bars l JOIN cover c ON c.ticker = l.ticker AND c.run_id = l.run_id
 GROUP BY l.run_id, l.ticker
 """
 
+
+# --- Exact exponential recurrences -------------------------------------------
+#
+# A recursive CTE steps through each ticker's Bronze rows in date order.  Each
+# mean carries its value y and a weight w (1 after a value): a missing input
+# keeps y and multiplies w by (1 - a); a value x gives
+# (w (1 - a) y + a x) / (w (1 - a) + a) and resets w to 1; the first value
+# seeds y.  An unchanged value keeps y exactly.  The anchor row fixes the
+# column types of a recursive CTE, so every weight is written as a DOUBLE.
+
+
+def _alpha(span=None, com=None) -> str:
+    com = (span - 1) / 2.0 if span is not None else com
+    return f"CAST('{1.0 / (1.0 + com)!r}' AS DOUBLE)"
+
+
+def _ema_step(y: str, w: str, x: str, a: str) -> tuple[str, str]:
+    d = f"({w} * (CAST(1 AS DOUBLE) - {a}))"
+    value = (
+        f"CASE WHEN {y} IS NULL THEN {x} WHEN {x} IS NULL THEN {y} WHEN {y} = {x} THEN {y} "
+        f"ELSE ({d} * {y} + {a} * {x}) / ({d} + {a}) END"
+    )
+    weight = f"CASE WHEN {y} IS NULL OR {x} IS NOT NULL THEN CAST(1 AS DOUBLE) ELSE {d} END"
+    return value, weight
+
+
+def _recurrences_sql(means: dict[str, tuple[str, str]], source: str) -> str:
+    """Rows of ``source`` (ticker, date, inputs) with one exponential mean per entry.
+
+    ``means`` maps an output name to (input column, alpha literal).
+    """
+    inputs = sorted({col for col, _ in means.values()})
+    anchor = ", ".join([f"{means[m][0]} AS {m}, CAST(1 AS DOUBLE) AS w_{m}" for m in means])
+    steps = []
+    for m, (col, a) in means.items():
+        value, weight = _ema_step(f"r.{m}", f"r.w_{m}", f"b.{col}", a)
+        steps.append(f"{value} AS {m}, {weight} AS w_{m}")
+    cols = ", ".join(inputs)
+    bcols = ", ".join(f"b.{c}" for c in inputs)
+    return f"""
+WITH RECURSIVE b AS (
+  SELECT ticker, date, {cols}, row_number() OVER (PARTITION BY ticker ORDER BY date) AS rn FROM ({source})),
+r AS (
+  SELECT ticker, rn, date, {cols}, {anchor} FROM b WHERE rn = 1
+  UNION ALL
+  SELECT b.ticker, b.rn, b.date, {bcols}, {", ".join(steps)}
+  FROM r JOIN b ON b.ticker = r.ticker AND b.rn = r.rn + 1)
+SELECT * FROM r
+"""
+
+
+BRONZE_CHANGES = f"""
+SELECT ticker, date, close,
+       close - lag(close) OVER (PARTITION BY ticker ORDER BY date) AS chg
+FROM ({BRONZE_ROWS})
+"""
+
+GAINS_LOSSES = f"""
+SELECT ticker, date, close,
+       CASE WHEN chg > 0 THEN chg WHEN chg IS NOT NULL THEN 0.0 END AS gain,
+       CASE WHEN chg < 0 THEN -chg WHEN chg IS NOT NULL THEN 0.0 END AS loss
+FROM ({BRONZE_CHANGES})
+"""
+
+
+def _rsi(g: str, lo: str) -> str:
+    raw = (
+        f"CASE WHEN {g} IS NULL OR {lo} IS NULL OR ({g} = 0 AND {lo} = 0) THEN NULL "
+        f"WHEN {lo} = 0 THEN 100.0 ELSE 100 - 100 / (1 + {g} / {lo}) END"
+    )
+    return _re(raw, 4)
+
+
+def indicators_sql(rsi_period: int = 14, fast: int = 12, slow: int = 26, signal: int = 9) -> str:
+    """ticker, date, rsi, macd, macd_signal, macd_hist over every Bronze row."""
+    a_rsi = _alpha(com=rsi_period - 1)
+    first = _recurrences_sql(
+        {"g": ("gain", a_rsi), "l": ("loss", a_rsi), "f": ("close", _alpha(span=fast)), "s": ("close", _alpha(span=slow))},
+        GAINS_LOSSES,
+    )
+    lines = f"SELECT ticker, date, g, l, {_re('f - s', 4)} AS line FROM ({first})"
+    second = _recurrences_sql({"sig": ("line", _alpha(span=signal))}, lines)
+    return f"""
+SELECT q.ticker, q.date, {_rsi('q.g', 'q.l')} AS rsi, q.line AS macd,
+       {_re('z.sig', 4)} AS macd_signal, {_re('q.line - ' + _re('z.sig', 4), 4)} AS macd_hist
+FROM ({lines}) q JOIN ({second}) z ON z.ticker = q.ticker AND z.date = q.date
+"""
+
+
+EMA_SERIES = f"""
+SELECT ticker, date, f AS ema
+FROM ({_recurrences_sql({"f": ("close", _alpha(span=10))}, BRONZE_CHANGES)})
+"""
+
+RSI_CUSTOM = f"SELECT ticker, date, rsi FROM ({indicators_sql(7)})"
+
+MACD_CUSTOM = f"SELECT ticker, date, macd, macd_signal, macd_hist FROM ({indicators_sql(14, 8, 17, 9)})"
+
+SILVER_PRICES = f"""
+SELECT w.date, w.ticker, w.open, w.high, w.low, w.close, w.volume, w.daily_return_pct, w.daily_range,
+       w.avg_volume_20d, w.sma_20, w.sma_50, i.rsi AS rsi_14, i.macd, i.macd_signal, i.macd_hist
+FROM ({SILVER_WINDOWS}) w JOIN ({indicators_sql()}) i ON i.ticker = w.ticker AND i.date = w.date
+"""
+
+LATEST_SNAPSHOT = f"""
+SELECT ticker, date, close, daily_return_pct, sma_20, sma_50, rsi_14,
+       CASE WHEN rsi_14 > 70 THEN 'overbought' WHEN rsi_14 < 30 THEN 'oversold'
+            WHEN rsi_14 IS NOT NULL THEN 'neutral' END AS rsi_zone,
+       macd_hist,
+       CASE WHEN close > sma_20 THEN 1 ELSE 0 END AS above_sma20,
+       CASE WHEN close > sma_50 THEN 1 ELSE 0 END AS above_sma50
+FROM ({SILVER_PRICES})
+QUALIFY row_number() OVER (PARTITION BY ticker ORDER BY date DESC) = 1
+"""
+
+RSI_ZONE_DAYS = f"""
+SELECT ticker, count(*) FILTER (WHERE rsi_14 > 70) AS overbought, count(*) FILTER (WHERE rsi_14 < 30) AS oversold,
+       count(*) FILTER (WHERE rsi_14 BETWEEN 30 AND 70) AS neutral, count(*) FILTER (WHERE rsi_14 IS NULL) AS no_rsi
+FROM ({SILVER_PRICES}) GROUP BY ticker
+"""
+
+TRAINING_SET = f"""
+SELECT f.date, f.ticker, f.daily_return_pct, f.daily_range, f.avg_volume_20d, f.dist_sma20_pct, f.dist_sma50_pct,
+       f.above_sma20, f.above_sma50, f.target_up_tomorrow, s.rsi_14, s.macd, s.macd_signal, s.macd_hist
+FROM ({GOLD_ML_FEATURES}) f JOIN ({SILVER_PRICES}) s ON s.ticker = f.ticker AND s.date = f.date
+WHERE f.daily_return_pct IS NOT NULL AND f.daily_range IS NOT NULL AND f.avg_volume_20d IS NOT NULL
+  AND f.dist_sma20_pct IS NOT NULL AND f.dist_sma50_pct IS NOT NULL AND s.rsi_14 IS NOT NULL
+  AND s.macd IS NOT NULL AND s.macd_signal IS NOT NULL AND s.macd_hist IS NOT NULL
+"""
+
+FEATURE_MATRIX = f"""
+SELECT ticker, date,
+       [daily_return_pct, daily_range, avg_volume_20d, dist_sma20_pct, dist_sma50_pct,
+        CAST(above_sma20 AS DOUBLE), CAST(above_sma50 AS DOUBLE), rsi_14, macd, macd_signal, macd_hist] AS features,
+       target_up_tomorrow AS label
+FROM ({TRAINING_SET})
+"""
+
+
+def _split_sql(order: str) -> str:
+    return f"""
+SELECT ticker, date, position,
+       CASE WHEN position > n - CAST(ceil(0.2 * n) AS BIGINT) THEN 'test' ELSE 'train' END AS split
+FROM (SELECT ticker, date, row_number() OVER (ORDER BY {order}) AS position, count(*) OVER () AS n
+      FROM ({TRAINING_SET}))
+"""
+
+
+ORDERED_SPLIT = _split_sql("ticker, date")
+CHRONOLOGICAL_SPLIT = _split_sql("date, ticker")
+
+_SPLIT_ROWS = f"""
+SELECT t.*, s.split FROM ({TRAINING_SET}) t JOIN ({ORDERED_SPLIT}) s ON s.ticker = t.ticker AND s.date = t.date
+"""
+
+CLASS_BALANCE = f"""
+SELECT count(*) FILTER (WHERE split = 'train') AS train_rows, count(*) FILTER (WHERE split = 'test') AS test_rows,
+       count(*) FILTER (WHERE split = 'train' AND target_up_tomorrow = 0) AS negatives,
+       count(*) FILTER (WHERE split = 'train' AND target_up_tomorrow = 1) AS positives,
+       {_re("CAST(count(*) FILTER (WHERE split = 'train' AND target_up_tomorrow = 0) AS DOUBLE) / "
+            "NULLIF(count(*) FILTER (WHERE split = 'train' AND target_up_tomorrow = 1), 0)", 2)} AS scale_pos_weight
+FROM ({_SPLIT_ROWS})
+"""
+
+BASELINE_DIRECTION_REPORT = f"""
+WITH c AS (
+  SELECT count(*) FILTER (WHERE y = 0 AND p = 0) AS tn, count(*) FILTER (WHERE y = 0 AND p = 1) AS fp,
+         count(*) FILTER (WHERE y = 1 AND p = 0) AS fn, count(*) FILTER (WHERE y = 1 AND p = 1) AS tp
+  FROM (SELECT target_up_tomorrow AS y, above_sma20 AS p FROM ({_SPLIT_ROWS}) WHERE split = 'test')),
+m AS (
+  SELECT *, coalesce(tn / NULLIF(tn + fn, 0), 0.0) AS p0, coalesce(tn / NULLIF(tn + fp, 0), 0.0) AS r0,
+         coalesce(tp / NULLIF(tp + fp, 0), 0.0) AS p1, coalesce(tp / NULLIF(tp + fn, 0), 0.0) AS r1,
+         tn + fp AS s0, tp + fn AS s1, tn + fp + fn + tp AS n
+  FROM (SELECT CAST(tn AS DOUBLE) AS tn, CAST(fp AS DOUBLE) AS fp, CAST(fn AS DOUBLE) AS fn, CAST(tp AS DOUBLE) AS tp
+        FROM c)),
+f AS (SELECT *, coalesce(2 * p0 * r0 / NULLIF(p0 + r0, 0), 0.0) AS f0, coalesce(2 * p1 * r1 / NULLIF(p1 + r1, 0), 0.0) AS f1
+      FROM m)
+SELECT 'down' AS row_label, p0 AS precision, r0 AS recall, f0 AS f1, CAST(s0 AS BIGINT) AS support FROM f
+UNION ALL SELECT 'up', p1, r1, f1, CAST(s1 AS BIGINT) FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, coalesce((tn + tp) / NULLIF(n, 0), 0.0), CAST(n AS BIGINT) FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, CAST(n AS BIGINT) FROM f
+UNION ALL SELECT 'weighted avg', (p0 * s0 + p1 * s1) / NULLIF(n, 0), (r0 * s0 + r1 * s1) / NULLIF(n, 0),
+                 (f0 * s0 + f1 * s1) / NULLIF(n, 0), CAST(n AS BIGINT) FROM f
+"""
+
+_FULL_SLICE = f"""
+WITH silver AS ({SILVER_PRICES}),
+req AS ({REQUESTS_RESOLVED}),
+tick AS (SELECT DISTINCT ticker FROM silver)
+SELECT req.request_id, req.start_date AS start_date, req.end_date AS end_date, s.*
+FROM req JOIN tick ON lower(tick.ticker) = req.key
+JOIN silver AS s ON s.ticker = tick.ticker AND s.date BETWEEN req.start_date AND req.end_date
+"""
+
+RSI_ZONES = f"""
+SELECT request_id, ticker, date, rsi_14,
+       CASE WHEN rsi_14 > 70 THEN 'overbought' WHEN rsi_14 < 30 THEN 'oversold'
+            WHEN rsi_14 IS NOT NULL THEN 'neutral' END AS zone
+FROM ({_FULL_SLICE})
+"""
+
+MACD_SERIES = f"SELECT request_id, ticker, date, macd, macd_signal, macd_hist FROM ({_FULL_SLICE})"
+
+TICKER_PERIOD_SLICE = f"""
+SELECT request_id, date, ticker, open, high, low, close, volume, daily_return_pct, daily_range, avg_volume_20d,
+       sma_20, sma_50, rsi_14, macd, macd_signal, macd_hist
+FROM ({_FULL_SLICE})
+"""
+
 REFERENCE_SQL = {
     "load_price_history": LOAD_PRICE_HISTORY,
     "adjust_ohlc": ADJUST_OHLC,
@@ -349,4 +558,19 @@ REFERENCE_SQL = {
     "run_audit": RUN_AUDIT,
     "revised_bars": REVISED_BARS,
     "late_rows": LATE_ROWS,
+    "ema_series": EMA_SERIES,
+    "rsi_custom": RSI_CUSTOM,
+    "macd_custom": MACD_CUSTOM,
+    "silver_prices": SILVER_PRICES,
+    "latest_snapshot": LATEST_SNAPSHOT,
+    "rsi_zone_days": RSI_ZONE_DAYS,
+    "training_set": TRAINING_SET,
+    "feature_matrix": FEATURE_MATRIX,
+    "ordered_split": ORDERED_SPLIT,
+    "chronological_split": CHRONOLOGICAL_SPLIT,
+    "class_balance": CLASS_BALANCE,
+    "baseline_direction_report": BASELINE_DIRECTION_REPORT,
+    "rsi_zones": RSI_ZONES,
+    "macd_series": MACD_SERIES,
+    "ticker_period_slice": TICKER_PERIOD_SLICE,
 }
