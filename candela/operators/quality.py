@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from candela import schemas
 from candela.functions import is_missing, nan_to_null
-from candela.operators.ingest import panel_tickers
+from candela.operators.ingest import delivery_rank, panel_tickers
 
 
 def landing_quality(landed: DataFrame) -> DataFrame:
@@ -193,3 +193,44 @@ def late_rows(landed: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).cast("bigint").alias("late_rows"),
         F.max(F.when(late, F.datediff("_h", "date"))).cast("int").alias("max_lag_days"),
     )
+
+
+def adjustment_events(landed: DataFrame, tolerance: float = 1e-6, split_at: float = 1.25) -> DataFrame:
+    """Split and dividend dates inferred from the deliveries themselves.
+
+    Within one delivery, ``adj_close / close`` is constant between corporate
+    actions and jumps on each ex-date: by the split ratio for a split, by
+    ``1 / (1 - dividend / close)`` for a dividend.  Per (ticker, date) where some
+    delivery shows a jump beyond ``tolerance`` (relative): ``factor``, the ratio
+    after over before as the newest such delivery shows it; ``runs``, the
+    deliveries showing it; their first and last fetch times; and ``kind``:
+    'split' for a factor of at least ``split_at``, 'reverse_split' for at most
+    ``1 / split_at``, 'dividend' otherwise.  Bars without both prices, or with
+    a zero close, are skipped, so a jump lands on the next bar that has them.
+
+    Copies collapse per (run, ticker, date) first; the lag then runs within one
+    delivery of one ticker, a window bounded by the delivery's dates.
+    """
+    close, adj = nan_to_null("close"), nan_to_null("adj_close")
+    bars = landed.where(close.isNotNull() & adj.isNotNull() & (close != F.lit(0.0))).groupBy(
+        "run_id", "ticker", "date"
+    ).agg(
+        F.max("fetched_at").alias("fetched_at"),
+        F.max(adj / close).alias("_ratio"),
+    )
+    w = Window.partitionBy("run_id", "ticker").orderBy("date")
+    jumps = bars.select(
+        "run_id", "ticker", "date", "fetched_at", (F.col("_ratio") / F.lag("_ratio").over(w)).alias("factor")
+    ).where(F.abs(F.col("factor") - F.lit(1.0)) > F.lit(tolerance))
+    events = jumps.groupBy("ticker", "date").agg(
+        F.max_by("factor", delivery_rank()).alias("factor"),
+        F.count(F.lit(1)).alias("runs"),
+        F.min("fetched_at").alias("first_fetched_at"),
+        F.max("fetched_at").alias("last_fetched_at"),
+    )
+    kind = (
+        F.when(F.col("factor") >= F.lit(split_at), F.lit("split"))
+        .when(F.col("factor") <= F.lit(1.0 / split_at), F.lit("reverse_split"))
+        .otherwise(F.lit("dividend"))
+    )
+    return events.select("ticker", "date", "factor", kind.alias("kind"), "runs", "first_fetched_at", "last_fetched_at")

@@ -35,6 +35,11 @@ def late_rows(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_rows(read_source(spark, root, "landed_bars"))
 
 
+def adjustment_events(spark: SparkSession, root: str) -> DataFrame:
+    """Split and dividend dates inferred from jumps in each delivery's adjusted-to-raw close ratio."""
+    return quality.adjustment_events(read_source(spark, root, "landed_bars"))
+
+
 def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count after every stage, from landed rows to the train and test sets."""
     layers = Layers(spark, root)

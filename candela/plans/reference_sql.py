@@ -530,6 +530,26 @@ SELECT request_id, date, ticker, open, high, low, close, volume, daily_return_pc
 FROM ({_FULL_SLICE})
 """
 
+ADJUSTMENT_EVENTS = f"""
+WITH bars AS (
+  SELECT run_id, ticker, date, max(fetched_at) AS fetched_at, max(adj_close / close) AS ratio
+  FROM ({LANDED_CLEAN})
+  WHERE close IS NOT NULL AND adj_close IS NOT NULL AND close <> 0
+  GROUP BY run_id, ticker, date),
+jumps AS (
+  SELECT run_id, ticker, date, fetched_at,
+         ratio / lag(ratio) OVER (PARTITION BY run_id, ticker ORDER BY date) AS factor
+  FROM bars),
+events AS (
+  SELECT ticker, date, arg_max(factor, (fetched_at, run_id)) AS factor, count(*) AS runs,
+         min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at
+  FROM jumps WHERE abs(factor - 1) > 1e-6 GROUP BY ticker, date)
+SELECT ticker, date, factor,
+       CASE WHEN factor >= 1.25 THEN 'split' WHEN factor <= 1 / 1.25 THEN 'reverse_split' ELSE 'dividend' END AS kind,
+       runs, first_fetched_at, last_fetched_at
+FROM events
+"""
+
 REFERENCE_SQL = {
     "load_price_history": LOAD_PRICE_HISTORY,
     "adjust_ohlc": ADJUST_OHLC,
@@ -573,4 +593,5 @@ REFERENCE_SQL = {
     "rsi_zones": RSI_ZONES,
     "macd_series": MACD_SERIES,
     "ticker_period_slice": TICKER_PERIOD_SLICE,
+    "adjustment_events": ADJUSTMENT_EVENTS,
 }

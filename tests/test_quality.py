@@ -106,3 +106,23 @@ def test_panel_quality(spark):
     assert (r["rows"], r["duplicate_rows"], r["empty_rows"], r["missing_cells"], r["tickers_present"]) == (
         3, 1, 1, 20, 1,
     )
+
+
+def test_adjustment_events(spark):
+    # one delivery: a 2-for-1 split on day 3 and a 1% dividend on day 5, with a copied row
+    rows = [
+        (1, "A", d(1), 1.0, 1.0, 1.0, 100.0, 49.5, 1.0, ts(9)),
+        (1, "A", d(2), 1.0, 1.0, 1.0, 102.0, 50.49, 1.0, ts(9)),
+        (1, "A", d(3), 1.0, 1.0, 1.0, 51.0, 50.49, 1.0, ts(9)),
+        (1, "A", d(3), 1.0, 1.0, 1.0, 51.0, 50.49, 1.0, ts(9)),
+        (1, "A", d(4), 1.0, 1.0, 1.0, None, None, 1.0, ts(9)),
+        (1, "A", d(5), 1.0, 1.0, 1.0, 50.0, 50.0, 1.0, ts(9)),
+        # an older delivery saw the split with a slightly different factor
+        (0, "A", d(2), 1.0, 1.0, 1.0, 102.0, 51.0, 1.0, ts(1)),
+        (0, "A", d(3), 1.0, 1.0, 1.0, 51.0, 51.0, 1.0, ts(1)),
+    ]
+    out = {r["date"]: r for r in quality.adjustment_events(landed(spark, rows)).collect()}
+    assert set(out) == {d(3), d(5)}
+    assert out[d(3)]["kind"] == "split" and out[d(3)]["runs"] == 2
+    assert abs(out[d(3)]["factor"] - (50.49 / 51.0) / (50.49 / 102.0)) < 1e-12
+    assert out[d(5)]["kind"] == "dividend" and abs(out[d(5)]["factor"] - 1 / 0.99) < 1e-12
