@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candela.functions import flag, pct_change, round_half_away, round_half_even
@@ -165,3 +165,46 @@ def rsi_zone_days(silver: DataFrame, low: float = 30.0, high: float = 70.0) -> D
 
 def return_vs_volatility(summary: DataFrame) -> DataFrame:
     return summary.select("ticker", "avg_daily_return", "volatility")
+
+
+# Days the exchange is closed besides weekends, as (month, day).
+HOLIDAYS = ((1, 1), (12, 25))
+
+
+def calendar_gaps(bronze: DataFrame, holidays=HOLIDAYS) -> DataFrame:
+    """Runs of trading days without a bar with a close, inside each ticker's span.
+
+    The span runs from a ticker's first to its last Bronze bar with a close;
+    trading days are weekdays other than ``holidays``.  One row per run of
+    consecutive missing trading days: ``gap_start``, ``gap_end``,
+    ``missing_days`` and ``null_close_days`` (days of the run that do have a
+    Bronze row, but without a close).  These are the gaps a daily return and
+    the moving averages bridge.
+
+    Calendar days come from ``sequence`` over each ticker's span, so the work
+    per ticker is bounded by its calendar, and missing days are found with an
+    anti-join on (ticker, date) rather than by comparing neighbours.
+    """
+    kept = bronze.where(F.col("close").isNotNull())
+    spans = kept.groupBy("ticker").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
+    days = spans.select("ticker", F.explode(F.sequence("_lo", "_hi")).alias("date"))
+    weekday = F.dayofweek("date").between(2, 6)
+    closed = None
+    for month, day in holidays:
+        c = (F.month("date") == month) & (F.dayofmonth("date") == day)
+        closed = c if closed is None else (closed | c)
+    trading = days.where(weekday & ~closed) if closed is not None else days.where(weekday)
+    missing = trading.join(kept.select("ticker", "date"), ["ticker", "date"], "left_anti")
+    nulls = bronze.where(F.col("close").isNull()).select("ticker", "date", F.lit(1).alias("_null"))
+    missing = missing.join(nulls, ["ticker", "date"], "left")
+    # consecutive missing trading days share (position among trading days - position among missing days)
+    t_rank = F.row_number().over(Window.partitionBy("ticker").orderBy("date"))
+    ranked_days = trading.select("ticker", "date", t_rank.alias("_t"))
+    m = missing.join(ranked_days, ["ticker", "date"])
+    m = m.withColumn("_run", F.col("_t") - F.row_number().over(Window.partitionBy("ticker").orderBy("date")))
+    return m.groupBy("ticker", "_run").agg(
+        F.min("date").alias("gap_start"),
+        F.max("date").alias("gap_end"),
+        F.count(F.lit(1)).alias("missing_days"),
+        F.count("_null").alias("null_close_days"),
+    ).drop("_run")

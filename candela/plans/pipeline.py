@@ -167,3 +167,8 @@ def full_history_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def rsi_zone_days(spark: SparkSession, root: str) -> DataFrame:
     return feat.rsi_zone_days(Layers(spark, root).silver())
+
+
+def ticker_calendar_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of trading days without a bar with a close, inside each ticker's Bronze span."""
+    return feat.calendar_gaps(Layers(spark, root).bronze())

@@ -550,6 +550,26 @@ SELECT ticker, date, factor,
 FROM events
 """
 
+TICKER_CALENDAR_GAPS = f"""
+WITH bronze AS ({BRONZE_ROWS}),
+kept AS (SELECT ticker, date FROM bronze WHERE close IS NOT NULL),
+spans AS (SELECT ticker, min(date) AS lo, max(date) AS hi FROM kept GROUP BY ticker),
+trading AS (
+  SELECT ticker, CAST(d AS DATE) AS date,
+         row_number() OVER (PARTITION BY ticker ORDER BY d) AS t
+  FROM spans, generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY) AS g(d)
+  WHERE isodow(d) <= 5 AND NOT (month(d) = 1 AND day(d) = 1) AND NOT (month(d) = 12 AND day(d) = 25)),
+missing AS (
+  SELECT t.ticker, t.date, t.t - row_number() OVER (PARTITION BY t.ticker ORDER BY t.date) AS run,
+         CASE WHEN b.ticker IS NOT NULL THEN 1 END AS null_close
+  FROM trading t
+  LEFT JOIN bronze b ON b.ticker = t.ticker AND b.date = t.date AND b.close IS NULL
+  WHERE NOT EXISTS (SELECT 1 FROM kept k WHERE k.ticker = t.ticker AND k.date = t.date))
+SELECT ticker, min(date) AS gap_start, max(date) AS gap_end, count(*) AS missing_days,
+       count(null_close) AS null_close_days
+FROM missing GROUP BY ticker, run
+"""
+
 REFERENCE_SQL = {
     "load_price_history": LOAD_PRICE_HISTORY,
     "adjust_ohlc": ADJUST_OHLC,
@@ -594,4 +614,5 @@ REFERENCE_SQL = {
     "macd_series": MACD_SERIES,
     "ticker_period_slice": TICKER_PERIOD_SLICE,
     "adjustment_events": ADJUSTMENT_EVENTS,
+    "ticker_calendar_gaps": TICKER_CALENDAR_GAPS,
 }

@@ -163,3 +163,21 @@ def test_gain_loss(spark):
     rows = by_date(out, "change", "gain", "loss")
     assert rows == [(None, None, None), (2.0, 2.0, 0.0), (None, None, None), (None, None, None),
                     (0.0, 0.0, 0.0), (-2.0, 0.0, 2.0)]
+
+
+def test_calendar_gaps(spark):
+    from datetime import timedelta
+
+    # Thursday 2024-12-19 onward: the 25th is a holiday, the weekend is closed
+    start = date(2024, 12, 19)
+    closes = {0: 1.0, 1: 1.0, 4: None, 5: 1.0, 7: 1.0, 12: 1.0}
+    rows = [(start + timedelta(days=k), "G", c, c, c, c, 1) for k, c in closes.items()]
+    from candela import schemas
+
+    bronze = spark.createDataFrame(rows, schemas.BARS)
+    gaps = sorted(tuple(r) for r in feat.calendar_gaps(bronze).collect())
+    # 12-23 has a row without a close, 12-27 and 12-30 have nothing, 1-1 is a holiday
+    assert gaps == [
+        ("G", date(2024, 12, 23), date(2024, 12, 23), 1, 1),
+        ("G", date(2024, 12, 27), date(2024, 12, 30), 2, 0),
+    ]
