@@ -3,8 +3,10 @@
 A ``Layers`` object builds each layer at most once, stores it as a full
 replacement in its own folder under the session's shared folder and reads it
 back, so later steps start from stored Parquet rather than a long lineage.
-Tables are never overwritten while a job still reads them: each layer reads
-the stored layer before it.
+Bronze is stored only when a job asks for it (``bronze()``, and the refresh,
+where Silver then reads the stored Bronze); jobs that only derive from it use
+its plan and skip the extra write.  Every row of one ``Layers`` shares one load
+time.  Tables are never overwritten while a job still reads them.
 """
 
 from __future__ import annotations
@@ -55,6 +57,7 @@ class Layers:
         self.tickers, self.start, self.end = tickers, start, end
         self.counts: dict[str, int] = {}
         self._tables: dict[str, DataFrame] = {}
+        self.loaded_at = load_time()
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
@@ -70,14 +73,22 @@ class Layers:
             self._tables[name] = self.spark.read.parquet(self.path(name))
         return self._tables[name]
 
+    def bronze_rows(self) -> DataFrame:
+        """Bronze rows: the stored table once stored, else the plan that builds it.
+
+        Jobs that only derive from Bronze (Silver, single indicators) read the
+        plan directly and skip writing a Bronze table they do not return.
+        """
+        if "bronze_prices" in self._tables:
+            return self._tables["bronze_prices"]
+        return bronze_frame(self.landed(), self.tickers, self.start, self.end, self.loaded_at)
+
     def bronze(self) -> DataFrame:
-        return self._store(
-            "bronze_prices",
-            lambda: bronze_frame(self.landed(), self.tickers, self.start, self.end, load_time()),
-        )
+        """The stored Bronze table."""
+        return self._store("bronze_prices", self.bronze_rows)
 
     def silver(self) -> DataFrame:
-        return self._store("silver_prices", lambda: silver_frame(self.bronze()))
+        return self._store("silver_prices", lambda: silver_frame(self.bronze_rows()))
 
     def gold_summary(self) -> DataFrame:
         return self._store("gold_ticker_summary", lambda: feat.ticker_summary(self.silver()))

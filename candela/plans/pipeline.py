@@ -84,27 +84,27 @@ def silver_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def gain_loss(spark: SparkSession, root: str) -> DataFrame:
     """Close-to-close change of every Bronze row split into gain and loss."""
-    return ind.gain_loss(Layers(spark, root).bronze())
+    return ind.gain_loss(Layers(spark, root).bronze_rows())
 
 
 def ema_series(spark: SparkSession, root: str) -> DataFrame:
     """Exponential mean of the close with span 10 over every Bronze row."""
-    return ind.ema_series(Layers(spark, root).bronze(), "close", span=10)
+    return ind.ema_series(Layers(spark, root).bronze_rows(), "close", span=10)
 
 
 def rsi_custom(spark: SparkSession, root: str) -> DataFrame:
     """RSI with period 7 over every Bronze row."""
-    return ind.rsi(Layers(spark, root).bronze(), period=7)
+    return ind.rsi(Layers(spark, root).bronze_rows(), period=7)
 
 
 def macd_custom(spark: SparkSession, root: str) -> DataFrame:
     """MACD 8/17 with a 9-bar signal over every Bronze row."""
-    return ind.macd(Layers(spark, root).bronze(), fast=8, slow=17, signal=9)
+    return ind.macd(Layers(spark, root).bronze_rows(), fast=8, slow=17, signal=9)
 
 
 def moving_averages_custom(spark: SparkSession, root: str) -> DataFrame:
     """10- and 200-bar price means, 50-bar volume mean, with flags and distances."""
-    kept = Layers(spark, root).bronze().where(F.col("close").isNotNull())
+    kept = Layers(spark, root).bronze_rows().where(F.col("close").isNotNull())
     ma = ind.moving_averages(kept, (10, 200), (50,), price_name="sma_{n}", volume_name="avg_volume_{n}")
     ma = feat.above_sma(ma, (10, 200), name="above_sma_{n}")
     ma = feat.distance_to_sma(ma, (10, 200), name="dist_sma_{n}_pct")
@@ -116,7 +116,7 @@ def moving_averages_custom(spark: SparkSession, root: str) -> DataFrame:
 
 def indicators_truncated(spark: SparkSession, root: str) -> DataFrame:
     """RSI and MACD of Silver rows from the last 250 Bronze rows, without Python."""
-    approx = ind.truncated_indicators(Layers(spark, root).bronze(), window=250)
+    approx = ind.truncated_indicators(Layers(spark, root).bronze_rows(), window=250)
     return approx.where(F.col("close").isNotNull()).select("ticker", "date", *schemas.INDICATOR_COLUMNS)
 
 
@@ -171,4 +171,4 @@ def rsi_zone_days(spark: SparkSession, root: str) -> DataFrame:
 
 def ticker_calendar_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs of trading days without a bar with a close, inside each ticker's Bronze span."""
-    return feat.calendar_gaps(Layers(spark, root).bronze())
+    return feat.calendar_gaps(Layers(spark, root).bronze_rows())
