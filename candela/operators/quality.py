@@ -234,3 +234,26 @@ def adjustment_events(landed: DataFrame, tolerance: float = 1e-6, split_at: floa
         .otherwise(F.lit("dividend"))
     )
     return events.select("ticker", "date", "factor", kind.alias("kind"), "runs", "first_fetched_at", "last_fetched_at")
+
+
+def feed_reconciliation(bars: DataFrame, panels: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Ticker-days that both feeds deliver, with each feed's newest close and volume.
+
+    ``bars`` and ``panels`` are Bronze rows built from the long bars and from
+    the wide panels.  ``close_diff`` is panel minus bars; ``agrees`` is true
+    when both closes are missing, or both are present and differ by at most
+    ``tolerance`` relative to the larger one.  Both inputs come out of an
+    aggregation on (ticker, date), so the join reuses that partitioning.
+    """
+    a = bars.select("ticker", "date", F.col("close").alias("bars_close"), F.col("volume").alias("bars_volume"))
+    b = panels.select("ticker", "date", F.col("close").alias("panel_close"), F.col("volume").alias("panel_volume"))
+    j = a.join(b, ["ticker", "date"])
+    x, y = F.col("bars_close"), F.col("panel_close")
+    close_enough = F.abs(y - x) <= F.lit(tolerance) * F.greatest(F.abs(x), F.abs(y))
+    agrees = F.when(x.isNull() & y.isNull(), F.lit(True)).when(x.isNull() | y.isNull(), F.lit(False)).otherwise(
+        close_enough
+    )
+    return j.select(
+        "ticker", "date", "bars_close", "panel_close", (y - x).alias("close_diff"),
+        "bars_volume", "panel_volume", agrees.alias("agrees"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candela import schemas
-from candela.operators import quality
+from candela.operators import ingest, quality
 from candela.plans.layers import Layers
 from candela.plans.model import ModelData
 from candela.sources import read_panel, read_source
@@ -40,6 +40,13 @@ def adjustment_events(spark: SparkSession, root: str) -> DataFrame:
     return quality.adjustment_events(read_source(spark, root, "landed_bars"))
 
 
+def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Ticker-days delivered both as long bars and in wide panels, newest close of each compared."""
+    bars = ingest.bronze_from_landed(read_source(spark, root, "landed_bars"))
+    panels = ingest.bronze_from_wide(read_panel(spark, root, schemas.WATCHLIST), read_source(spark, root, "download_runs"))
+    return quality.feed_reconciliation(bars, panels)
+
+
 def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count after every stage, from landed rows to the train and test sets."""
     layers = Layers(spark, root)

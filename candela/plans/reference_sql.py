@@ -570,6 +570,22 @@ SELECT ticker, min(date) AS gap_start, max(date) AS gap_end, count(*) AS missing
 FROM missing GROUP BY ticker, run
 """
 
+PANEL_BRONZE_ROWS = f"""
+SELECT u.date, u.ticker, {_num('u.open')} AS open, {_num('u.high')} AS high, {_num('u.low')} AS low,
+       {_num('u.close')} AS close, {_whole('u.volume')} AS volume
+FROM ({UNPIVOT_PRICES}) u LEFT JOIN download_runs r ON r.run_id = u.run_id
+QUALIFY row_number() OVER (PARTITION BY u.ticker, u.date ORDER BY r.requested_at DESC, u.run_id DESC) = 1
+"""
+
+FEED_RECONCILIATION = f"""
+SELECT a.ticker, a.date, a.close AS bars_close, b.close AS panel_close, b.close - a.close AS close_diff,
+       a.volume AS bars_volume, b.volume AS panel_volume,
+       CASE WHEN a.close IS NULL AND b.close IS NULL THEN true
+            WHEN a.close IS NULL OR b.close IS NULL THEN false
+            ELSE abs(b.close - a.close) <= 1e-6 * greatest(abs(a.close), abs(b.close)) END AS agrees
+FROM ({BRONZE_ROWS}) a JOIN ({PANEL_BRONZE_ROWS}) b ON a.ticker = b.ticker AND a.date = b.date
+"""
+
 REFERENCE_SQL = {
     "load_price_history": LOAD_PRICE_HISTORY,
     "adjust_ohlc": ADJUST_OHLC,
@@ -615,4 +631,5 @@ REFERENCE_SQL = {
     "ticker_period_slice": TICKER_PERIOD_SLICE,
     "adjustment_events": ADJUSTMENT_EVENTS,
     "ticker_calendar_gaps": TICKER_CALENDAR_GAPS,
+    "feed_reconciliation": FEED_RECONCILIATION,
 }
