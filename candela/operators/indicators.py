@@ -255,27 +255,36 @@ def _missing_run(x: Column, w) -> Column:
     return F.coalesce(F.col("_idx") - last_idx - 1, F.lit(0))
 
 
-def _span_mean(df: DataFrame, x: str, a: float, out: str, span_w, ticker_w=None) -> DataFrame:
-    """Add ``out``, the exponential mean of ``x`` restarted at each span's first value."""
+def _span_means(df: DataFrame, means: dict[str, tuple[str, float, bool]], span_w) -> DataFrame:
+    """Add exponential means restarted at each span's first value.
+
+    ``means`` maps an output name to (input column, alpha, whether the input
+    has gaps).  All means advance together in three window passes over the
+    same ordering: counts of values seen, running sums of log A, and running
+    sums of the scaled B, so each pass is a single window operator.
+    """
     running = span_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    xc = F.col(x)
-    if ticker_w is None:
-        k = F.lit(0)
-    else:
-        k = F.col(f"_{x}_k")
-    log_a, b = _steps(xc, k, a)
-    seen = F.count(xc).over(running)
-    df = df.withColumn(f"_{x}_n", seen)
-    n = F.col(f"_{x}_n")
-    step = xc.isNotNull() & (n >= 2)
-    seed = xc.isNotNull() & (n == 1)
-    df = df.withColumn(
-        f"_{x}_L", F.sum(F.when(step, log_a).otherwise(F.lit(0.0))).over(running)
+    inputs = sorted({col for col, _, _ in means.values()})
+    df = df.withColumns({f"_{c}_n": F.count(F.col(c)).over(running) for c in inputs})
+    logs, weights = {}, {}
+    for out, (col, a, gaps) in means.items():
+        x, n = F.col(col), F.col(f"_{col}_n")
+        k = F.col(f"_{col}_k") if gaps else F.lit(0)
+        log_a, b = _steps(x, k, a)
+        step = x.isNotNull() & (n >= 2)
+        seed = x.isNotNull() & (n == 1)
+        logs[f"_{out}_L"] = F.sum(F.when(step, log_a).otherwise(F.lit(0.0))).over(running)
+        weights[out] = (F.when(seed, x).when(step, b).otherwise(F.lit(0.0)), f"_{out}_L")
+    df = df.withColumns(logs)
+    df = df.withColumns({f"_{o}_S": F.sum(w * F.exp(-F.col(lc))).over(running) for o, (w, lc) in weights.items()})
+    df = df.withColumns(
+        {
+            o: F.when(F.col(f"_{col}_n") >= 1, F.exp(F.col(f"_{o}_L")) * F.col(f"_{o}_S"))
+            for o, (col, _, _) in means.items()
+        }
     )
-    weight = F.when(seed, xc).when(step, b).otherwise(F.lit(0.0)) * F.exp(-F.col(f"_{x}_L"))
-    df = df.withColumn(f"_{x}_S", F.sum(weight).over(running))
-    mean = F.when(n >= 1, F.exp(F.col(f"_{x}_L")) * F.col(f"_{x}_S"))
-    return df.withColumn(out, mean).drop(f"_{x}_n", f"_{x}_L", f"_{x}_S")
+    helpers = [f"_{c}_n" for c in inputs] + [f"_{o}_L" for o in means] + [f"_{o}_S" for o in means]
+    return df.drop(*helpers)
 
 
 def _half_even4(x: Column) -> Column:
@@ -318,13 +327,18 @@ def truncated_indicators(
         "_span", F.explode(F.array(F.col("_block"), F.col("_block") + 1))
     )
     sw = Window.partitionBy(KEY, "_span").orderBy("_idx")
-    out = spans
-    out = _span_mean(out, "_gain", a_rsi, "_g", sw, w)
-    out = _span_mean(out, "_loss", a_rsi, "_l", sw, w)
-    out = _span_mean(out, "close", a_fast, "_f", sw, w)
-    out = _span_mean(out, "close", a_slow, "_s", sw, w)
+    out = _span_means(
+        spans,
+        {
+            "_g": ("_gain", a_rsi, True),
+            "_l": ("_loss", a_rsi, True),
+            "_f": ("close", a_fast, True),
+            "_s": ("close", a_slow, True),
+        },
+        sw,
+    )
     out = out.withColumn("_line", _half_even4(F.col("_f") - F.col("_s")))
-    out = _span_mean(out, "_line", a_sig, "_sig", sw)
+    out = _span_means(out, {"_sig": ("_line", a_sig, False)}, sw)
     out = out.where(F.col("_span") == F.col("_block"))
     g, lo = F.col("_g"), F.col("_l")
     null_d = F.lit(None).cast("double")
