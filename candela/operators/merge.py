@@ -102,9 +102,12 @@ class BronzeTable:
         """
         when = loaded_at or load_time()
         incoming = delivered_bronze(landed, when)
-        current = self.stored().select(
-            *KEYS, ingest.delivery_rank().alias("_cur"), F.col("year")
-        )
+        # The years a batch touches are bounded by the calendar; reading them
+        # first lets the stored table be pruned to those partitions at the scan,
+        # so a merge costs the touched years, not the whole table.
+        years = [r[0] for r in landed.select(F.year("date")).distinct().collect() if r[0] is not None]
+        stored = self.stored().where(F.col("year").isin(years))
+        current = stored.select(*KEYS, ingest.delivery_rank().alias("_cur"), F.col("year"))
         new_rank = ingest.delivery_rank()
         joined = incoming.join(current, KEYS, "left")
         changed = joined.where(F.col("_cur").isNull() | (F.col("_cur") < new_rank)).select(
@@ -115,10 +118,10 @@ class BronzeTable:
         changed = self.spark.read.parquet(changed_path).withColumn("year", F.year("date"))
         if changed.limit(1).count() == 0:
             return changed.select(*KEYS)
-        years = changed.select("year").distinct()
+        touched_years = [r[0] for r in changed.select("year").distinct().collect()]
         keep = (
             self.stored()
-            .join(years, "year", "left_semi")
+            .where(F.col("year").isin(touched_years))
             .join(changed.select(*KEYS), KEYS, "left_anti")
         )
         merged = keep.unionByName(changed)
@@ -170,10 +173,10 @@ class SilverTable:
         fresh = self.build(bronze.join(tickers.select("ticker"), "ticker", "left_semi")).withColumn(
             "bucket", silver_bucket(buckets=self.buckets)
         )
-        buckets = tickers.select("bucket").distinct()
+        buckets = [r[0] for r in tickers.select("bucket").distinct().collect()]
         keep = (
             self.spark.read.parquet(self.path)
-            .join(buckets, "bucket", "left_semi")
+            .where(F.col("bucket").isin(buckets))
             .join(tickers.select("ticker"), "ticker", "left_anti")
         )
         _swap_partitions(self.spark, keep.unionByName(fresh.select(*SILVER_COLUMNS, "bucket")), self.path, "bucket", KEYS)
