@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from candela.functions import flag, pct_change, round_half_away, round_half_even
+from candela.functions import flag, pct_change, round_half_away
 from candela.operators.indicators import ticker_window
 
 
@@ -139,7 +139,10 @@ def period_figures(df: DataFrame, keys=("ticker",)) -> DataFrame:
         "last_date",
         "latest_close",
         "bars",
-        round_half_even(pct_change(F.col("latest_close"), F.col("first_close")), 2).alias("period_return"),
+        # rint keeps the sign of zero: a small fall reads -0.0, as the labels show it
+        (F.rint(pct_change(F.col("latest_close"), F.col("first_close")) * F.lit(100.0)) / F.lit(100.0)).alias(
+            "period_return"
+        ),
         "volatility",
         "avg_volume",
     )

@@ -162,7 +162,7 @@ DATE_BOUNDS = f"SELECT min(date) AS first_date, max(date) AS last_date FROM ({SI
 FULL_HISTORY_KPIS = f"""
 SELECT ticker, min(date) AS first_date, max(date) AS last_date, count(*) AS bars,
        arg_max(close, date) AS latest_close,
-       {_re('(arg_max(close, date) - arg_min(close, date)) / NULLIF(arg_min(close, date), 0) * 100', 2)}
+       (round_even((arg_max(close, date) - arg_min(close, date)) / NULLIF(arg_min(close, date), 0) * 100 * 100, 0) / 100)
          AS period_return,
        stddev_samp(daily_return_pct) AS volatility,
        avg(volume) AS avg_volume
@@ -195,7 +195,7 @@ JOIN silver AS s ON s.ticker = tick.ticker AND s.date BETWEEN req.start_date AND
 PERIOD_KPIS = f"""
 SELECT request_id, ticker, start_date, end_date,
        arg_max(close, date) AS latest_close,
-       {_re('(arg_max(close, date) - arg_min(close, date)) / NULLIF(arg_min(close, date), 0) * 100', 2)}
+       (round_even((arg_max(close, date) - arg_min(close, date)) / NULLIF(arg_min(close, date), 0) * 100 * 100, 0) / 100)
          AS period_return,
        stddev_samp(daily_return_pct) AS volatility,
        avg(volume) AS avg_volume
