@@ -3,8 +3,9 @@
 Stored layers and streaming checkpoints live under the shared folder the
 session names in ``spark.checkpoint.dir``, so that every executor sees them and
 a lost executor never takes data with it.  Only a local-mode session without
-that setting gets a fresh temporary folder, and the setting is then filled in
-so that ``DataFrame.checkpoint`` and MLlib use the same place.
+that setting gets a fresh temporary folder, which also becomes the
+SparkContext's checkpoint folder so that ``DataFrame.checkpoint`` and MLlib use
+the same place.
 """
 
 from __future__ import annotations
@@ -16,11 +17,15 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
+# Temporary folders made for local sessions without the setting, per application.
+_LOCAL_DIRS: dict[str, str] = {}
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up for local runs only."""
     sc = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
+    path = path or _LOCAL_DIRS.get(sc.applicationId)
     if not path:
         jdir = sc._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
@@ -28,7 +33,7 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder every executor can reach")
         path = tempfile.mkdtemp(prefix="candela-")
-        spark.conf.set(CHECKPOINT_KEY, path)
+        _LOCAL_DIRS[sc.applicationId] = path
     if sc._jsc.sc().getCheckpointDir().isEmpty():
         sc.setCheckpointDir(path)
     return path.rstrip("/")
