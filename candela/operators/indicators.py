@@ -1,24 +1,19 @@
-"""Per-ticker technical indicators.
-
-Windowed measures (returns, ranges, moving averages) are Spark window
-functions.  The exponential recurrences behind RSI and MACD depend on their
-own previous output, which no window frame expresses, so they run in one
-grouped-map pass per ticker (``applyInPandas``).  A ticker's Bronze series
-holds at most one row per trading day (about 250 a year), so each group is
-bounded by the calendar, not by the data volume: more runs, deliveries or
-tickers add groups, never rows to a group.
-
-``truncated_indicators`` gives the same four values without Python, within a
-stated error, from a bounded window of the last rows.
+"""Per-ticker technical indicators, all as Spark window functions.
+
+RSI and MACD rest on exponential means, where each value depends on the one before
+it.  ``exponential_means`` computes them without Python by cutting a ticker's rows
+into blocks: running sums give the means within a block, and each block starts from
+the state that the blocks before it leave behind, so no history is ever dropped.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from candela.functions import clip, pct_change, round_half_away
+from candela.functions import pct_change, round_half_away, round_half_even
 
 KEY = "ticker"
 ORDER = "date"
@@ -33,16 +28,6 @@ def ticker_window(key: str = KEY, order: str = ORDER):
 # ---------------------------------------------------------------------------
 
 
-def daily_return(df: DataFrame, column: str = "close", out: str = "daily_return_pct") -> DataFrame:
-    """``RA((close - prev) / prev * 100, 4)``; NULL on the first row or a zero previous close."""
-    prev = df.withColumn("_prev", F.lag(column).over(ticker_window()))
-    return prev.withColumn(out, round_half_away(pct_change(F.col(column), F.col("_prev")), 4)).drop("_prev")
-
-
-def daily_range(df: DataFrame) -> DataFrame:
-    return df.withColumn("daily_range", round_half_away(F.col("high") - F.col("low"), 4))
-
-
 def moving_averages(
     df: DataFrame,
     price_periods=(20, 50),
@@ -66,25 +51,22 @@ def moving_averages(
     return df.withColumns(cols)
 
 
-def gain_loss(df: DataFrame, column: str = "close") -> DataFrame:
-    """Close-to-close change split into a non-negative gain and loss.
+def close_changes(df: DataFrame, column: str = "close") -> DataFrame:
+    """Add ``change`` since the previous row, split into a non-negative ``gain`` and ``loss``.
 
     All three are NULL on a ticker's first row or when either close is NULL; a
     flat day gives gain 0 and loss 0.
     """
-    change = F.col(column) - F.lag(column).over(ticker_window())
-    zero = F.lit(0.0)
-    return df.select(
-        KEY,
-        ORDER,
-        change.alias("change"),
-    ).select(
-        KEY,
-        ORDER,
-        "change",
-        F.when(F.col("change") > 0, F.col("change")).when(F.col("change").isNotNull(), zero).alias("gain"),
-        F.when(F.col("change") < 0, -F.col("change")).when(F.col("change").isNotNull(), zero).alias("loss"),
-    )
+    moved = df.withColumn("change", F.col(column) - F.lag(column).over(ticker_window()))
+    return moved.withColumns({
+        "gain": F.when(F.col("change").isNotNull(), F.greatest("change", F.lit(0.0))),
+        "loss": F.when(F.col("change").isNotNull(), F.greatest(-F.col("change"), F.lit(0.0))),
+    })
+
+
+def gain_loss(df: DataFrame, column: str = "close") -> DataFrame:
+    """Key columns with the change, gain and loss of every row."""
+    return close_changes(df, column).select(KEY, ORDER, "change", "gain", "loss")
 
 
 def silver_windows(bronze: DataFrame) -> DataFrame:
@@ -115,246 +97,104 @@ def silver_windows(bronze: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Exact recurrences (grouped map)
+# Exponential means
 # ---------------------------------------------------------------------------
 
+# Running sums hold factors up to e to the power of twice this, within a double's range.
+LARGEST_EXPONENT = 300.0
 
-def ema_spec(column: str, out: str, span=None, com=None) -> dict:
-    """An exponential mean of ``column``: ``a = 2 / (span + 1)`` or ``1 / (com + 1)``."""
-    if (span is None) == (com is None):
-        raise ValueError("give exactly one of span or com")
-    return {"kind": "ema", "column": column, "out": out, "span": span, "com": com}
-
-
-def rsi_spec(column: str = "close", period: int = 14, out: str = "rsi_14") -> dict:
-    """RSI from gain and loss means with ``a = 1 / period``, rounded half-even to 4 places."""
-    return {"kind": "rsi", "column": column, "out": out, "com": period - 1}
-
-
-def macd_spec(column: str = "close", fast: int = 12, slow: int = 26, signal: int = 9, prefix: str = "macd") -> dict:
-    """MACD line, signal line over the rounded line, and histogram, each rounded to 4 places."""
-    return {
-        "kind": "macd",
-        "column": column,
-        "fast": fast,
-        "slow": slow,
-        "signal": signal,
-        "outs": (prefix, f"{prefix}_signal", f"{prefix}_hist"),
-    }
-
-
-def _spec_outputs(spec: dict) -> list[str]:
-    return list(spec["outs"]) if spec["kind"] == "macd" else [spec["out"]]
-
-
-def _recurrence_fn(specs: list[dict], order: str, out_cols: list[str]):
-    """A self-contained per-group function, so workers need only pandas and numpy."""
-
-    def ewm_mean(series, span=None, com=None):
-        # adjust=False: seeded by the first value, y = (1 - a) * y + a * x;
-        # a missing input repeats y, and the first value after k missing ones
-        # weighs the old mean by (1 - a) ** (k + 1).
-        if span is not None:
-            return series.ewm(span=span, adjust=False).mean()
-        return series.ewm(com=com, adjust=False).mean()
-
-    def run(pdf):
-        import numpy as np
-
-        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        for spec in specs:
-            x = pdf[spec["column"]].astype("float64")
-            if spec["kind"] == "ema":
-                pdf[spec["out"]] = ewm_mean(x, spec["span"], spec["com"])
-            elif spec["kind"] == "rsi":
-                delta = x.diff()
-                gain = delta.clip(lower=0)
-                loss = -delta.clip(upper=0)
-                g = ewm_mean(gain, com=spec["com"])
-                lo = ewm_mean(loss, com=spec["com"])
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    rsi = 100 - 100 / (1 + g / lo)
-                pdf[spec["out"]] = np.round(rsi, 4)
-            else:
-                line_name, signal_name, hist_name = spec["outs"]
-                line = np.round(ewm_mean(x, span=spec["fast"]) - ewm_mean(x, span=spec["slow"]), 4)
-                signal = np.round(ewm_mean(line, span=spec["signal"]), 4)
-                pdf[line_name] = line
-                pdf[signal_name] = signal
-                pdf[hist_name] = np.round(line - signal, 4)
-        return pdf[out_cols]
-
-    return run
-
-
-def grouped_recurrences(df: DataFrame, specs: list[dict], key: str = KEY, order: str = ORDER) -> DataFrame:
-    """Append exact exponential recurrences per ``key``, in ``order``, to every row.
-
-    All columns pass through unchanged; NaN results (no value yet, or RSI with
-    no movement) come back as NULL.  One grouped-map pass computes every spec.
-    """
-    new = [c for s in specs for c in _spec_outputs(s)]
-    out_cols = [c for c in df.columns if c not in new] + new
-    fields = [f for f in df.schema.fields if f.name not in new]
-    schema = T.StructType(fields + [T.StructField(c, T.DoubleType(), True) for c in new])
-    return df.groupBy(key).applyInPandas(_recurrence_fn(specs, order, out_cols), schema)
-
-
-def ema_series(df: DataFrame, column: str = "close", span=None, com=None, out: str = "ema") -> DataFrame:
-    """Unrounded exponential mean of ``column`` per ticker, one row per input row."""
-    base = df.select(KEY, ORDER, column)
-    res = grouped_recurrences(base, [ema_spec(column, out, span=span, com=com)])
-    return res.select(KEY, ORDER, out)
-
-
-def rsi(df: DataFrame, period: int = 14, column: str = "close", out: str = "rsi") -> DataFrame:
-    base = df.select(KEY, ORDER, column)
-    return grouped_recurrences(base, [rsi_spec(column, period, out)]).select(KEY, ORDER, out)
-
-
-def macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, column: str = "close") -> DataFrame:
-    base = df.select(KEY, ORDER, column)
-    spec = macd_spec(column, fast, slow, signal)
-    return grouped_recurrences(base, [spec]).select(KEY, ORDER, *spec["outs"])
 
+def exponential_means(df: DataFrame, means: dict[str, tuple[str, float]]) -> DataFrame:
+    """Add exponential means per ticker; ``means`` maps a new column to (input column, weight of a new value).
 
-def technical_indicators(df: DataFrame, rsi_period: int = 14, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
-    """Append ``rsi_14``, ``macd``, ``macd_signal`` and ``macd_hist`` over every row, gaps included."""
-    specs = [rsi_spec("close", rsi_period, "rsi_14"), macd_spec("close", fast, slow, signal)]
-    return grouped_recurrences(df, specs)
-
-
-# ---------------------------------------------------------------------------
-# Truncated recurrences (JVM only)
-# ---------------------------------------------------------------------------
-#
-# A gap-aware exponential mean is a chain of affine steps y_t = A_t * y + B_t:
-# A = 1, B = 0 on a missing input; the first value seeds y = x; a value after
-# k missing inputs has d = (1 - a) ** (k + 1), A = d / (d + a) and
-# B = a * x / (d + a).  Over a span starting at r, with L_t the running sum of
-# log A since r, y_t = exp(L_t) * sum_{s <= t} B_s * exp(-L_s): two running
-# sums, which Spark windows compute in one pass each.  Each ticker is cut into
-# blocks of ``window`` rows and every block is evaluated over the span that
-# starts one block earlier, so each row sees at least ``window`` rows of
-# history and |L| stays below 2 * window * -log(1 - a), far from overflow.
-
-
-def _steps(x: Column, k: Column, a: float):
-    """log A and B of each row, given the count k of missing inputs before it."""
-    d = F.pow(F.lit(1.0 - a), (k + 1).cast("double"))
-    log_a = F.log(d / (d + F.lit(a)))
-    b = F.lit(a) * x / (d + F.lit(a))
-    return log_a, b
-
-
-def _missing_run(x: Column, w) -> Column:
-    """Missing inputs since the previous value (0 when the previous row has one)."""
-    last_idx = F.last(F.when(x.isNotNull(), F.col("_idx")), ignorenulls=True).over(
-        w.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return F.coalesce(F.col("_idx") - last_idx - 1, F.lit(0))
+    A mean is NULL before the first value and starts there.  A missing input repeats
+    it.  After k missing inputs the old mean weighs ``(1 - weight) ** (k + 1)`` against
+    ``weight`` for the new value.
 
+    Every row thus turns the mean y into ``decay * y + push``.  Over a block of rows
+    the mean is the product of the decays times (the mean before the block + the sum
+    of each push divided by the product so far): two running sums.  Whole blocks
+    combine in the same way, and a ticker has one for some hundreds of rows.
+    """
+    inputs = sorted({column for column, _ in means.values()})
+    steepest = max(-math.log1p(-weight) for _, weight in means.values())
+    size = max(1, int(LARGEST_EXPONENT / steepest))
+    own = [*df.columns, *means]
+
+    every, earlier = ticker_window(), ticker_window().rowsBetween(Window.unboundedPreceding, -1)
+    rows = df.withColumn("_row", F.row_number().over(every) - 1)
+    rows = rows.withColumns({
+        "_block": F.floor(F.col("_row") / size),
+        **{f"_{c}_at": F.last(F.when(F.col(c).isNotNull(), F.col("_row")), True).over(earlier) for c in inputs},
+    })
+    decay, push = {}, {}
+    for name, (column, weight) in means.items():
+        value, before = F.col(column), F.col(f"_{column}_at")
+        kept = F.pow(F.lit(1.0 - weight), F.col("_row") - before)
+        # Where the old mean has faded beyond a double's range, the exponent's limit stands for it.
+        fade = F.greatest(F.log(kept / (kept + weight)), F.lit(-LARGEST_EXPONENT))
+        decay[name] = F.when(value.isNull() | before.isNull(), 0.0).otherwise(fade)
+        push[name] = F.when(value.isNull(), 0.0).when(before.isNull(), value).otherwise(weight * value / (kept + weight))
+
+    so_far = Window.partitionBy(KEY, "_block").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumns({f"_{m}_decay": F.sum(decay[m]).over(so_far) for m in means})
+    rows = rows.withColumns({f"_{m}_push": F.sum(push[m] * F.exp(-F.col(f"_{m}_decay"))).over(so_far) for m in means})
+
+    full = F.when(F.col("_row") % size == size - 1, F.struct(*[f"_{m}_{part}" for m in means for part in ("decay", "push")]))
+    blocks = Window.partitionBy(KEY).orderBy("_block").rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_blocks", F.collect_list(full).over(blocks))
+    results = {}
+    for m, (column, _) in means.items():
+        start = _after_blocks(f"_{m}_decay", f"_{m}_push")
+        seen = F.col(column).isNotNull() | F.col(f"_{column}_at").isNotNull()
+        results[m] = F.when(seen, F.exp(F.col(f"_{m}_decay")) * (start + F.col(f"_{m}_push")))
+    return rows.withColumns(results).select(*own)
+
+
+def _after_blocks(decay: str, push: str) -> Column:
+    """The mean that the earlier blocks of a ticker leave behind, 0 before the first."""
+    return F.aggregate("_blocks", F.lit(0.0), lambda mean, block: F.exp(block[decay]) * (mean + block[push]))
 
-def _span_means(df: DataFrame, means: dict[str, tuple[str, float, bool]], span_w) -> DataFrame:
-    """Add exponential means restarted at each span's first value.
 
-    ``means`` maps an output name to (input column, alpha, whether the input
-    has gaps).  All means advance together in three window passes over the
-    same ordering: counts of values seen, running sums of log A, and running
-    sums of the scaled B, so each pass is a single window operator.
-    """
-    running = span_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    inputs = sorted({col for col, _, _ in means.values()})
-    df = df.withColumns({f"_{c}_n": F.count(F.col(c)).over(running) for c in inputs})
-    logs, weights = {}, {}
-    for out, (col, a, gaps) in means.items():
-        x, n = F.col(col), F.col(f"_{col}_n")
-        k = F.col(f"_{col}_k") if gaps else F.lit(0)
-        log_a, b = _steps(x, k, a)
-        step = x.isNotNull() & (n >= 2)
-        seed = x.isNotNull() & (n == 1)
-        logs[f"_{out}_L"] = F.sum(F.when(step, log_a).otherwise(F.lit(0.0))).over(running)
-        weights[out] = (F.when(seed, x).when(step, b).otherwise(F.lit(0.0)), f"_{out}_L")
-    df = df.withColumns(logs)
-    df = df.withColumns({f"_{o}_S": F.sum(w * F.exp(-F.col(lc))).over(running) for o, (w, lc) in weights.items()})
-    df = df.withColumns(
-        {
-            o: F.when(F.col(f"_{col}_n") >= 1, F.exp(F.col(f"_{o}_L")) * F.col(f"_{o}_S"))
-            for o, (col, _, _) in means.items()
-        }
-    )
-    helpers = [f"_{c}_n" for c in inputs] + [f"_{o}_L" for o in means] + [f"_{o}_S" for o in means]
-    return df.drop(*helpers)
+def ema_series(df: DataFrame, column: str = "close", span=None, com=None, out: str = "ema") -> DataFrame:
+    """Unrounded exponential mean per row, with a new value's weight 2 / (span + 1) or 1 / (com + 1)."""
+    if (span is None) == (com is None):
+        raise ValueError("give exactly one of span or com")
+    weight = 2 / (span + 1) if com is None else 1 / (com + 1)
+    return exponential_means(df.select(KEY, ORDER, column), {out: (column, weight)}).select(KEY, ORDER, out)
 
 
-def _half_even4(x: Column) -> Column:
-    return F.rint(x * F.lit(1e4)) / F.lit(1e4) + F.lit(0.0)
+def relative_strength(gain: Column, loss: Column) -> Column:
+    """RSI of a mean gain and loss, to 4 places: 100 without any loss, NULL without any movement."""
+    return F.when(gain + loss > 0, round_half_even(F.when(loss == 0, 100.0).otherwise(
+        100 - 100 / (1 + gain / F.nullif(loss, F.lit(0.0)))), 4))
 
 
-def truncated_indicators(
-    bronze: DataFrame,
-    window: int = 250,
-    rsi_period: int = 14,
-    fast: int = 12,
-    slow: int = 26,
-    signal: int = 9,
-) -> DataFrame:
-    """RSI and MACD from at least the last ``window`` rows of each ticker, without Python.
+def technical_indicators(df: DataFrame, rsi_period: int = 14, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
+    """Append ``rsi_14``, ``macd``, ``macd_signal`` and ``macd_hist`` over every row, gaps included.
 
-    A mean left out after ``window`` rows weighs below ``(1 - a) ** window``:
-    with the defaults at most about 1e-8 of the price scale, so the rounded
-    values stay within 0.0002 plus 1e-7 of the largest close.  Each row is
-    processed twice (once as history of the next block), and every step is a
-    running-frame window over (ticker, block), so the cost is linear in rows.
+    The signal line is the mean of the rounded MACD line; all four are rounded to 4
+    places, halves to even.
     """
-    a_rsi = 1.0 / rsi_period
-    a_fast, a_slow, a_sig = 2.0 / (fast + 1), 2.0 / (slow + 1), 2.0 / (signal + 1)
-    w = ticker_window()
-    change = F.col("close") - F.lag("close").over(w)
-    base = bronze.select(
-        KEY,
-        ORDER,
-        "close",
-        (F.row_number().over(w) - 1).alias("_idx"),
-        F.when(change > 0, change).when(change.isNotNull(), F.lit(0.0)).alias("_gain"),
-        F.when(change < 0, -change).when(change.isNotNull(), F.lit(0.0)).alias("_loss"),
-    )
-    base = base.withColumns(
-        {f"_{c}_k": _missing_run(F.col(c), w) for c in ("close", "_gain", "_loss")}
-    )
-    block = F.floor(F.col("_idx") / F.lit(window))
-    spans = base.withColumn("_block", block).withColumn(
-        "_span", F.explode(F.array(F.col("_block"), F.col("_block") + 1))
-    )
-    sw = Window.partitionBy(KEY, "_span").orderBy("_idx")
-    out = _span_means(
-        spans,
-        {
-            "_g": ("_gain", a_rsi, True),
-            "_l": ("_loss", a_rsi, True),
-            "_f": ("close", a_fast, True),
-            "_s": ("close", a_slow, True),
-        },
-        sw,
-    )
-    out = out.withColumn("_line", _half_even4(F.col("_f") - F.col("_s")))
-    out = _span_means(out, {"_sig": ("_line", a_sig, False)}, sw)
-    out = out.where(F.col("_span") == F.col("_block"))
-    g, lo = F.col("_g"), F.col("_l")
-    null_d = F.lit(None).cast("double")
-    rsi_value = (
-        F.when(g.isNull() | lo.isNull(), null_d)
-        .when((lo <= 0) & (g > 0), F.lit(100.0))
-        .when(lo <= 0, null_d)
-        .otherwise(F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + g / lo))
-    )
-    line, sig = F.col("_line"), _half_even4(F.col("_sig"))
-    return out.select(
-        KEY,
-        ORDER,
-        "close",
-        _half_even4(clip(rsi_value, 0.0, 100.0)).alias("rsi_14"),
-        line.alias("macd"),
-        sig.alias("macd_signal"),
-        _half_even4(line - sig).alias("macd_hist"),
-    )
+    moved = exponential_means(close_changes(df), {
+        "_gains": ("gain", 1 / rsi_period), "_losses": ("loss", 1 / rsi_period),
+        "_fast": ("close", 2 / (fast + 1)), "_slow": ("close", 2 / (slow + 1))})
+    lines = moved.withColumns({"rsi_14": relative_strength(F.col("_gains"), F.col("_losses")),
+                               "macd": round_half_even(F.col("_fast") - F.col("_slow"), 4)})
+    signalled = exponential_means(lines, {"_signal": ("macd", 2 / (signal + 1))})
+    done = signalled.withColumn("macd_signal", round_half_even(F.col("_signal"), 4)).withColumn(
+        "macd_hist", round_half_even(F.col("macd") - F.col("macd_signal"), 4))
+    return done.select(*df.columns, "rsi_14", "macd", "macd_signal", "macd_hist")
+
+
+def rsi(df: DataFrame, period: int = 14) -> DataFrame:
+    """RSI of the close over every row."""
+    means = exponential_means(close_changes(df.select(KEY, ORDER, "close")), {
+        "_gains": ("gain", 1 / period), "_losses": ("loss", 1 / period)})
+    return means.select(KEY, ORDER, relative_strength(F.col("_gains"), F.col("_losses")).alias("rsi"))
+
+
+def macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
+    """MACD line, signal line and histogram of the close over every row."""
+    full = technical_indicators(df.select(KEY, ORDER, "close"), fast=fast, slow=slow, signal=signal)
+    return full.select(KEY, ORDER, "macd", "macd_signal", "macd_hist")

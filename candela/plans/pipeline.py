@@ -115,9 +115,9 @@ def moving_averages_custom(spark: SparkSession, root: str) -> DataFrame:
 
 
 def indicators_truncated(spark: SparkSession, root: str) -> DataFrame:
-    """RSI and MACD of Silver rows from the last 250 Bronze rows, without Python."""
-    approx = ind.truncated_indicators(Layers(spark, root).bronze_rows(), window=250)
-    return approx.where(F.col("close").isNotNull()).select("ticker", "date", *schemas.INDICATOR_COLUMNS)
+    """RSI and MACD of Silver rows alone, without building the other Silver columns."""
+    bars = Layers(spark, root).bronze_rows().select("ticker", "date", "close")
+    return ind.technical_indicators(bars).where(F.col("close").isNotNull()).select("ticker", "date", *schemas.INDICATOR_COLUMNS)
 
 
 def next_day_label_unknown_null(spark: SparkSession, root: str) -> DataFrame:

@@ -74,18 +74,36 @@ def test_summary_of_gap_series(golden):
     assert row["avg_daily_volume"] == 367.0
 
 
-def test_truncated_indicators_agree_on_short_series(golden):
-    bronze, silver = golden
-    approx = ind.truncated_indicators(bronze).where("close is not null")
-    joined = silver.join(approx.drop("close"), ["ticker", "date"]).collect()
-    assert len(joined) == silver.count()
-    for r in joined:
-        for c in ("rsi_14", "macd", "macd_signal", "macd_hist"):
-            exact = r[c]
-            got = r[len(r) - 4 + ("rsi_14", "macd", "macd_signal", "macd_hist").index(c)]
-            assert (exact is None) == (got is None)
-            if exact is not None:
-                assert abs(exact - got) <= 0.0002
+def test_history_is_kept_over_long_flat_spells(spark):
+    """250 moving bars, a rise and 3,000 unchanged bars: losses of the first part still count."""
+    closes = [10 + (k * 7 % 5) * 0.5 for k in range(250)] + [14.0] * 3000
+    gain = loss = None
+    want = [None]
+    for before, now in zip(closes, closes[1:]):
+        up, down = max(now - before, 0.0), max(before - now, 0.0)
+        gain, loss = (up, down) if gain is None else (gain * 13 / 14 + up / 14, loss * 13 / 14 + down / 14)
+        want.append(None if gain + loss == 0 else 100.0 if loss == 0 else round(100 - 100 / (1 + gain / loss), 4))
+    rows = [(date.fromordinal(730_000 + k), "L", c) for k, c in enumerate(closes)]
+    got = by_date(ind.rsi(spark.createDataFrame(rows, "date date, ticker string, close double"), 14), "rsi")
+    assert [r[0] for r in got[:2]] == want[:2]
+    assert [r[0] for r in got[2:]] == pytest.approx(want[2:], abs=1.01e-4)
+
+
+def test_means_carry_over_blocks_and_long_gaps(spark):
+    """Against the plain recurrence, with gaps longer than a block."""
+    values = [None if 40 < k < 900 or k % 11 == 3 else 50 + k % 17 for k in range(2500)]
+    rows = [(date.fromordinal(730_000 + k), "B", None if v is None else float(v)) for k, v in enumerate(values)]
+    for span in (2, 12):
+        weight, mean, missing, want = 2 / (span + 1), None, 0, []
+        for v in values:
+            if v is None:
+                missing += 1
+            else:
+                old = (1 - weight) ** (missing + 1)
+                mean, missing = v if mean is None else (old * mean + weight * v) / (old + weight), 0
+            want.append(mean)
+        df = spark.createDataFrame(rows, "date date, ticker string, close double")
+        assert [r[0] for r in by_date(ind.ema_series(df, span=span), "ema")] == pytest.approx(want, rel=1e-11)
 
 
 @pytest.mark.parametrize(
