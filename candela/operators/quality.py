@@ -29,16 +29,19 @@ def landing_quality(landed: DataFrame) -> DataFrame:
     per_ticker = per_day.groupBy("run_id", "ticker").agg(
         F.sum("n").alias("rows"),
         F.count(F.lit(1)).alias("days"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
         *[F.sum(c).alias(c) for c in ("missing_close", "missing_volume", "fractional_volume", "zero_close", "inverted_range")],
     )
-    dates = landed.groupBy("run_id").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
     runs = per_ticker.groupBy("run_id").agg(
         F.sum("rows").alias("rows"),
         F.count(F.lit(1)).alias("tickers"),
         (F.sum("rows") - F.sum("days")).alias("duplicate_rows"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
         *[F.sum(c).alias(c) for c in ("missing_close", "missing_volume", "fractional_volume", "zero_close", "inverted_range")],
     )
-    return runs.join(dates, "run_id").select(
+    return runs.select(
         "run_id",
         *[F.col(c).cast("bigint").alias(c) for c in (
             "rows", "tickers", "duplicate_rows", "missing_close", "missing_volume",
@@ -179,17 +182,18 @@ def late_rows(landed: DataFrame) -> DataFrame:
     That window holds one row per run of a ticker, not one per bar.
     """
     per_date = landed.groupBy("ticker", "run_id", "fetched_at", "date").agg(F.count(F.lit(1)).alias("n"))
-    per_run = per_date.groupBy("ticker", "run_id", "fetched_at").agg(F.max("date").alias("_last"))
+    per_run = per_date.groupBy("ticker", "run_id", "fetched_at").agg(
+        F.max("date").alias("_last"), F.sum("n").alias("_rows"))
     w = (
         Window.partitionBy("ticker")
         .orderBy(F.unix_micros("fetched_at"))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    covered = per_run.select("ticker", "run_id", F.max("_last").over(w).alias("_h"))
+    covered = per_run.select("ticker", "run_id", "_rows", F.max("_last").over(w).alias("_h"))
     joined = per_date.join(covered, ["ticker", "run_id"])
     late = F.col("_h").isNotNull() & (F.col("date") <= F.col("_h"))
     return joined.groupBy("run_id", "ticker").agg(
-        F.sum("n").cast("bigint").alias("rows"),
+        F.max("_rows").cast("bigint").alias("rows"),
         F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).cast("bigint").alias("late_rows"),
         F.max(F.when(late, F.datediff("_h", "date"))).cast("int").alias("max_lag_days"),
     )

@@ -42,7 +42,7 @@ def adjustment_events(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Ticker-days delivered both as long bars and in wide panels, newest close of each compared."""
-    bars = ingest.bronze_from_landed(read_source(spark, root, "landed_bars"))
+    bars = ingest.bronze_from_landed(read_source(spark, root, "landed_bars"), schemas.WATCHLIST)
     panels = ingest.bronze_from_wide(read_panel(spark, root, schemas.WATCHLIST), read_source(spark, root, "download_runs"))
     return quality.feed_reconciliation(bars, panels)
 
