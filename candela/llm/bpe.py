@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,11 @@ from candela.llm.common import Recent, map_texts, read_table
 
 # A word with the white space before it, or white space at the end.
 PIECE = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
+# A word of Latin-1 letters, alone or before one stop or comma.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+SIMPLE = re.compile(rf"[ \t-\r]*([{LETTERS}]+)([.,]?)")
+# Byte-level vocabularies write the bytes 0x80 to 0xA0 and 0xAD of such letters as U+0122 to U+0143.
+WRITTEN = {b: 0x122 + i for i, b in enumerate([*range(0x80, 0xA1), 0xAD])}
 CUT_MASK = 0x3F << 26
 WORDS_REMEMBERED = 200_000
 CHUNKS_REMEMBERED = 25_000
@@ -56,7 +62,15 @@ class Codec:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.glue = " " if self.tokenizer.decoder is None else ""
-        self.words = Recent(self.whole, WORDS_REMEMBERED)
+        self.merge = self.tokenizer.model.tokenize
+        known = sorted(w.removesuffix("</w>") for w in self.tokenizer.get_vocab() if w.removesuffix("</w>").isalpha())
+        accented = [a + b for a in re.findall(f"[{LETTERS}]", "".join(map(chr, range(256)))) for b in "aé"]
+        tried = [before + case(w) + end for w in [*known[::50], *accented] for case in (str, str.capitalize)
+                 for before in ("", "\n ") for end in ("", ",", ".")]
+        # Simple words may skip the normalizer and pre-tokenizer if that changes none of the vocabulary's own words.
+        self.simple = self.glue == " " and all(
+            self.merged(*found.groups()) == self.whole(w) for w in tried if (found := SIMPLE.fullmatch(w)))
+        self.words = Recent(self.word, WORDS_REMEMBERED)
         self.chunks = Recent(self.built, CHUNKS_REMEMBERED)
         self.seams = Recent(lambda seam: [], SEAMS_REMEMBERED)
 
@@ -67,6 +81,18 @@ class Codec:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes(), self.tokenizer.decode(ids, skip_special_tokens=False)
 
+    def merged(self, letters: str, stop: str) -> tuple[bytes, str]:
+        """As ``whole`` for a simple word, by the tokenizer's merges alone."""
+        written = letters.lower()
+        if not written.isascii():
+            written = written.encode().decode("latin-1").translate(WRITTEN)
+        tokens = self.merge(written) + (self.merge(stop) if stop else [])
+        return array("I", [t.id for t in tokens]).tobytes(), " ".join([t.value for t in tokens])
+
+    def word(self, piece: str) -> tuple[bytes, str]:
+        simple = self.simple and SIMPLE.fullmatch(piece)
+        return self.merged(*simple.groups()) if simple else self.whole(piece)
+
     def agree(self, left: str, right: str) -> bool:
         """Whether two neighbouring words encode the same together as apart."""
         known = self.seams[left[-1], right[:2]]
