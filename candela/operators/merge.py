@@ -10,151 +10,128 @@ ticker, because every indicator of a ticker depends on its whole history:
 a changed ticker gets all of its Silver rows recomputed, other buckets stay as
 they are.
 
-A merge never overwrites the files it reads: the new content of the touched
-partitions is first written to a staging folder of its own, then swapped in
-with Spark's dynamic partition overwrite, which replaces exactly those
-partitions.
+A merge writes the touched partitions once, into new folders, and then makes
+them part of the table in one step (see ``candela.sources.versions``).  A merge
+that stops before that step has changed nothing and can be repeated.
 """
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Callable
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from candela import schemas
 from candela.operators import ingest
 from candela.sources.tables import load_time
+from candela.sources.versions import VersionedTable
 
-BRONZE_COLUMNS = [f.name for f in schemas.BRONZE.fields]
-SILVER_COLUMNS = [f.name for f in schemas.SILVER.fields]
+BRONZE_COLUMNS = schemas.BRONZE.fieldNames()
+STORED_BRONZE = T.StructType(
+    [*schemas.BRONZE.fields, T.StructField("run_id", T.LongType()), T.StructField("fetched_at", T.TimestampType())]
+)
 KEYS = ["ticker", "date"]
-SILVER_BUCKETS = 16
+ROWS_PER_BUCKET = 1_000_000
+# Merges after which replaced files are removed; a reader may take as long as that.
+KEPT_MERGES = 20
 
 
 def delivered_bronze(landed: DataFrame, loaded_at: datetime) -> DataFrame:
-    """Bronze rows with the winning delivery of each (``run_id``, ``fetched_at``)."""
+    """Bronze rows with the winning delivery of each (``run_id``, ``fetched_at``) and their year."""
     picked = ingest.newest_delivery(
         landed, values=("open", "high", "low", "close", "adj_close", "volume", "run_id", "fetched_at")
     )
     conformed = ingest.conform_prices(ingest.adjust_ohlc(picked), keep=("run_id", "fetched_at"))
     return conformed.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp")).select(
-        *BRONZE_COLUMNS, "run_id", "fetched_at"
+        *STORED_BRONZE.fieldNames(), bar_year()
     )
 
 
-def _delete_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this process created."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
-def _swap_partitions(spark: SparkSession, rows: DataFrame, path: str, partition: str, sort_keys) -> None:
-    """Replace the partitions of ``path`` present in ``rows``; others stay untouched."""
-    staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
-    rows.sortWithinPartitions(*sort_keys).write.mode("overwrite").partitionBy(partition).parquet(staging)
-    staged = spark.read.parquet(staging)
-    (
-        staged.repartition(partition)
-        .sortWithinPartitions(partition, *sort_keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
-    _delete_own_folder(spark, staging)
+def bar_year() -> Column:
+    """The partition of a Bronze row; bars without a date go to year 0."""
+    return F.coalesce(F.year("date"), F.lit(0)).alias("year")
+
+
+def same_key(left: str, right: str) -> Column:
+    return reduce(and_, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in KEYS])
 
 
 class BronzeTable:
-    """A stored Bronze table that accepts merges of newly landed bars."""
+    """A stored Bronze table that accepts merges of newly landed bars, one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-
-    def create(self, landed: DataFrame, loaded_at: datetime | None = None) -> int:
-        rows = delivered_bronze(landed, loaded_at or load_time()).withColumn("year", F.year("date"))
-        rows.repartition("year").sortWithinPartitions("year", *KEYS).write.mode("overwrite").partitionBy(
-            "year"
-        ).parquet(self.path)
-        return self.spark.read.parquet(self.path).count()
+        self.table = VersionedTable(spark, path, STORED_BRONZE, "year", KEYS, kept=KEPT_MERGES)
 
     def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+        return self.table.exists()
 
-    def stored(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+    def create(self, landed: DataFrame, loaded_at: datetime | None = None) -> None:
+        self.table.replace(delivered_bronze(landed, loaded_at or load_time()))
 
     def read(self) -> DataFrame:
         """The Bronze rows, in Bronze columns."""
-        return self.stored().select(*BRONZE_COLUMNS)
+        return self.table.read().select(*BRONZE_COLUMNS)
 
-    def merge(self, landed: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
-        """Merge landed rows; return the (ticker, date) keys that were inserted or replaced.
+    def _matched(self, landed: DataFrame) -> DataFrame:
+        """Each landed key with its newest delivery (``new``) and the stored one (``old``)."""
+        new = landed.groupBy(*KEYS).agg(F.max(ingest.delivery_rank()).alias("rank"))
+        # A calendar bounds the number of years, so only their partitions are read.
+        years = [r.year for r in landed.select(bar_year()).distinct().collect()]
+        old = self.table.read(years).select(*KEYS, ingest.delivery_rank().alias("rank"))
+        return new.alias("new").join(old.alias("old"), same_key("new", "old"), "left")
 
-        The returned keys are stored in a folder next to the table, so callers
-        can read them after the table itself has changed.
-        """
+    def merge(self, landed: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+        """Merge landed rows; return the (ticker, date) keys that were inserted or replaced."""
         when = loaded_at or load_time()
-        incoming = delivered_bronze(landed, when)
-        # The years a batch touches are bounded by the calendar; reading them
-        # first lets the stored table be pruned to those partitions at the scan,
-        # so a merge costs the touched years, not the whole table.
-        years = [r[0] for r in landed.select(F.year("date")).distinct().collect() if r[0] is not None]
-        stored = self.stored().where(F.col("year").isin(years))
-        current = stored.select(*KEYS, ingest.delivery_rank().alias("_cur"), F.col("year"))
-        new_rank = ingest.delivery_rank()
-        joined = incoming.join(current, KEYS, "left")
-        changed = joined.where(F.col("_cur").isNull() | (F.col("_cur") < new_rank)).select(
-            *BRONZE_COLUMNS, "run_id", "fetched_at"
-        )
-        changed_path = f"{self.path}.changes-{uuid.uuid4().hex[:12]}"
-        changed.write.mode("overwrite").parquet(changed_path)
-        changed = self.spark.read.parquet(changed_path).withColumn("year", F.year("date"))
-        if changed.limit(1).count() == 0:
-            return changed.select(*KEYS)
-        touched_years = [r[0] for r in changed.select("year").distinct().collect()]
-        keep = (
-            self.stored()
-            .where(F.col("year").isin(touched_years))
-            .join(changed.select(*KEYS), KEYS, "left_anti")
-        )
-        merged = keep.unionByName(changed)
-        _swap_partitions(self.spark, merged, self.path, "year", KEYS)
-        return changed.select(*KEYS)
-
-
-def silver_bucket(ticker_col="ticker", buckets: int = SILVER_BUCKETS):
-    return F.pmod(F.xxhash64(F.col(ticker_col)), F.lit(buckets)).cast("int")
+        newer = self._matched(landed).where(F.col("old.rank").isNull() | (F.col("old.rank") < F.col("new.rank")))
+        years = [r.year for r in newer.select("new.date").select(bar_year()).distinct().collect()]
+        if years:
+            new = delivered_bronze(landed.where(bar_year().isin(years)), when).alias("new")
+            old = self.table.read(years).withColumn("year", bar_year()).alias("old")
+            take_new = F.col("old.run_id").isNull() | (_rank("old") < _rank("new"))
+            rows = old.join(new, same_key("old", "new"), "full").select(
+                *[F.when(take_new, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in old.columns]
+            )
+            self.table.replace(rows, years)
+        return self.table.read(years).where(F.col("loaded_at") == F.lit(when).cast("timestamp")).select(*KEYS)
+
+    def keys_won_by(self, landed: DataFrame) -> DataFrame:
+        """The (ticker, date) keys whose stored row comes from these landed rows.
+
+        After a merge these are all keys it changed, and they are the same when the
+        merge is repeated, so a job that stopped after merging can still name them.
+        """
+        return self._matched(landed).where(F.col("old.rank") == F.col("new.rank")).select("new.ticker", "new.date")
+
+
+def _rank(side: str) -> Column:
+    return ingest.delivery_rank(f"{side}.fetched_at", f"{side}.run_id")
 
 
 class SilverTable:
     """A stored Silver table whose tickers can be recomputed one set at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, build, buckets: int = SILVER_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, build: Callable[[DataFrame], DataFrame],
+                 rows_per_bucket: int = ROWS_PER_BUCKET):
         """``build`` turns Bronze rows into Silver rows (per ticker, whole history)."""
-        self.spark = spark
-        self.path = path
-        self.build = build
-        self.buckets = buckets
-
-    def create(self, bronze: DataFrame) -> int:
-        rows = self.build(bronze).withColumn("bucket", silver_bucket(buckets=self.buckets))
-        rows.repartition("bucket").sortWithinPartitions("bucket", *KEYS).write.mode("overwrite").partitionBy(
-            "bucket"
-        ).parquet(self.path)
-        return self.spark.read.parquet(self.path).count()
+        self.table = VersionedTable(spark, path, schemas.SILVER, "bucket", KEYS, kept=KEPT_MERGES)
+        self.build, self.rows_per_bucket = build, rows_per_bucket
 
     def exists(self) -> bool:
-        return BronzeTable(self.spark, self.path).exists()
+        return self.table.exists()
+
+    def create(self, bronze: DataFrame) -> None:
+        """Build the whole table, in as many buckets as its size asks for."""
+        buckets = bronze.count() // self.rows_per_bucket + 1
+        self.table.replace(self.build(bronze).withColumn("bucket", ticker_bucket(buckets)), note=str(buckets))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*SILVER_COLUMNS)
+        return self.table.read()
 
     def refresh(self, bronze: DataFrame, touched: DataFrame) -> int:
         """Recompute every Silver row of the tickers in ``touched`` (a ``ticker`` column).
@@ -162,23 +139,18 @@ class SilverTable:
         Rows of other tickers in the same buckets are copied unchanged.
         Returns the number of recomputed tickers.
         """
-        tickers = touched.select("ticker").distinct().withColumn("bucket", silver_bucket(buckets=self.buckets))
-        tickers_path = f"{self.path}.tickers-{uuid.uuid4().hex[:12]}"
-        tickers.write.mode("overwrite").parquet(tickers_path)
-        tickers = self.spark.read.parquet(tickers_path)
-        n = tickers.count()
-        if n == 0:
-            _delete_own_folder(self.spark, tickers_path)
+        note = self.table.note()
+        bucket = ticker_bucket(int(note))
+        tickers = touched.select("ticker").distinct()
+        per_bucket = tickers.groupBy(bucket).count().collect()
+        if not per_bucket:
             return 0
-        fresh = self.build(bronze.join(tickers.select("ticker"), "ticker", "left_semi")).withColumn(
-            "bucket", silver_bucket(buckets=self.buckets)
-        )
-        buckets = [r[0] for r in tickers.select("bucket").distinct().collect()]
-        keep = (
-            self.spark.read.parquet(self.path)
-            .where(F.col("bucket").isin(buckets))
-            .join(tickers.select("ticker"), "ticker", "left_anti")
-        )
-        _swap_partitions(self.spark, keep.unionByName(fresh.select(*SILVER_COLUMNS, "bucket")), self.path, "bucket", KEYS)
-        _delete_own_folder(self.spark, tickers_path)
-        return n
+        buckets = [r.bucket for r in per_bucket]
+        fresh = self.build(bronze.join(tickers, "ticker", "left_semi"))
+        kept = self.table.read(buckets).join(tickers, "ticker", "left_anti").select(*fresh.columns)
+        self.table.replace(kept.unionByName(fresh).withColumn("bucket", bucket), buckets, note)
+        return sum(r["count"] for r in per_bucket)
+
+
+def ticker_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("ticker"), F.lit(buckets)).cast("int").alias("bucket")

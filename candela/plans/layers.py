@@ -1,18 +1,15 @@
 """Bronze, Silver and Gold layers built from the landed tables under ``root``.
 
-A ``Layers`` object builds each layer at most once, stores it as a full
-replacement in its own folder under the session's shared folder and reads it
-back, so later steps start from stored Parquet rather than a long lineage.
-Bronze is stored only when a job asks for it (``bronze()``, and the refresh,
-where Silver then reads the stored Bronze); jobs that only derive from it use
-its plan and skip the extra write.  Every row of one ``Layers`` shares one load
-time.  Tables are never overwritten while a job still reads them.
+Every layer is a stored table in one folder per ``root`` under the session's shared
+folder.  Jobs that return a layer build it anew and replace the stored table.  Jobs
+that only read a layer take the stored table while the landed files are those it was
+built from, and build it otherwise.  Bronze is stored only when a job asks for it;
+other jobs use its plan and skip the extra write.  Every row of one build shares one
+load time.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,11 +17,11 @@ from candela import schemas
 from candela.operators import features as feat
 from candela.operators import indicators as ind
 from candela.operators import ingest
-from candela.sources import new_run_dir, read_source, replace_table, with_load_time
-from candela.sources.tables import load_time
-
-log = logging.getLogger("candela")
+from candela.sources import input_mark, load_time, read_source, replace_table, table_dir, with_load_time
+from candela.sources.versions import VersionedTable
 
+# In the order in which they build on each other.
+LAYERS = ("bronze_prices", "silver_prices", "gold_ticker_summary", "gold_ml_features")
 SILVER_COLUMNS = [f.name for f in schemas.SILVER.fields]
 BRONZE_COLUMNS = [f.name for f in schemas.BRONZE.fields]
 
@@ -48,16 +45,19 @@ def silver_frame(bronze: DataFrame, rsi_period: int = 14, fast: int = 12, slow:
 
 
 class Layers:
-    """The stored layers of one refresh over the landed tables under ``root``."""
+    """The stored layers over the landed tables under ``root``.
+
+    A choice of tickers or dates has tables of its own.
+    """
 
     def __init__(self, spark: SparkSession, root: str, out_dir: str | None = None, tickers=None, start=None, end=None):
         self.spark = spark
         self.root = root
-        self.out_dir = out_dir or new_run_dir(spark, "layers")
+        self.out_dir = out_dir or table_dir(spark, root, tickers, start, end)
         self.tickers, self.start, self.end = tickers, start, end
-        self.counts: dict[str, int] = {}
-        self._tables: dict[str, DataFrame] = {}
         self.loaded_at = load_time()
+        self._tables: dict[str, DataFrame] = {}
+        self._mark: str | None = None
 
     def path(self, name: str) -> str:
         return f"{self.out_dir}/{name}"
@@ -65,41 +65,54 @@ class Layers:
     def landed(self) -> DataFrame:
         return read_source(self.spark, self.root, "landed_bars")
 
-    def _store(self, name: str, build) -> DataFrame:
-        if name not in self._tables:
-            n = replace_table(build(), self.path(name))
-            self.counts[name] = n
-            log.info("%s: %d rows", name, n)
-            self._tables[name] = self.spark.read.parquet(self.path(name))
+    def mark(self) -> str:
+        """Identifies the landed files, as first seen by this object."""
+        self._mark = self._mark or input_mark(self.spark, self.root, "landed_bars")
+        return self._mark
+
+    def _rows(self, name: str) -> DataFrame:
+        """The plan that builds a layer."""
+        return {
+            "bronze_prices": lambda: bronze_frame(self.landed(), self.tickers, self.start, self.end, self.loaded_at),
+            "silver_prices": lambda: silver_frame(self.bronze_rows()),
+            "gold_ticker_summary": lambda: feat.ticker_summary(self.table("silver_prices")),
+            "gold_ml_features": lambda: feat.ml_features(self.table("silver_prices")),
+        }[name]()
+
+    def rebuild(self, name: str) -> DataFrame:
+        """Build a layer, replace its stored table and return that."""
+        mark = self.mark()
+        self._tables[name] = replace_table(self._rows(name), self.path(name), note=mark)
         return self._tables[name]
 
-    def bronze_rows(self) -> DataFrame:
-        """Bronze rows: the stored table once stored, else the plan that builds it.
+    def _current(self, name: str) -> DataFrame | None:
+        """The stored table, if it was built from the present landed files."""
+        if name not in self._tables:
+            stored = VersionedTable(self.spark, self.path(name))
+            if stored.note() != self.mark():
+                return None
+            self._tables[name] = stored.read()
+        return self._tables[name]
 
-        Jobs that only derive from Bronze (Silver, single indicators) read the
-        plan directly and skip writing a Bronze table they do not return.
-        """
-        if "bronze_prices" in self._tables:
-            return self._tables["bronze_prices"]
-        return bronze_frame(self.landed(), self.tickers, self.start, self.end, self.loaded_at)
+    def table(self, name: str) -> DataFrame:
+        """The stored layer, built first unless it is current."""
+        current = self._current(name)
+        return self.rebuild(name) if current is None else current
 
-    def bronze(self) -> DataFrame:
-        """The stored Bronze table."""
-        return self._store("bronze_prices", self.bronze_rows)
+    def bronze_rows(self) -> DataFrame:
+        """Bronze rows: the stored table if it is current, else the plan that builds it."""
+        current = self._current("bronze_prices")
+        return self._rows("bronze_prices") if current is None else current
 
     def silver(self) -> DataFrame:
-        return self._store("silver_prices", lambda: silver_frame(self.bronze_rows()))
+        return self.table("silver_prices")
 
     def gold_summary(self) -> DataFrame:
-        return self._store("gold_ticker_summary", lambda: feat.ticker_summary(self.silver()))
+        return self.table("gold_ticker_summary")
 
     def gold_features(self) -> DataFrame:
-        return self._store("gold_ml_features", lambda: feat.ml_features(self.silver()))
+        return self.table("gold_ml_features")
 
     def refresh(self) -> dict[str, int]:
         """Rebuild all four tables in order and return their row counts."""
-        self.bronze()
-        self.silver()
-        self.gold_summary()
-        self.gold_features()
-        return dict(self.counts)
+        return {name: self.rebuild(name).count() for name in LAYERS}

@@ -1,8 +1,8 @@
 """Batch jobs over the landed tables under ``root``: Bronze, Silver, Gold and indicators.
 
 Each job takes a session and the folder holding the landed tables and returns
-a DataFrame.  Jobs that build a layer store it (full replacement) in a fresh
-folder under the session's shared folder and return the stored table.
+a DataFrame.  Jobs named after a layer build it, replace its stored table and
+return that; the others read stored layers while they are current.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from candela.operators import features as feat
 from candela.operators import indicators as ind
 from candela.operators import ingest
 from candela.plans.layers import BRONZE_COLUMNS, Layers
-from candela.sources import new_run_dir, read_panel, read_source, replace_table, with_load_time
+from candela.sources import read_panel, read_source, replace_table, table_dir, with_load_time
 from candela.sources.tables import load_time
 
 WATCHLIST_START = date(2018, 1, 1)
@@ -29,12 +29,12 @@ WATCHLIST_END = date(2027, 1, 1)
 
 def bronze_prices(spark: SparkSession, root: str) -> DataFrame:
     """Bronze from every landed bar: newest delivery per ticker-day, adjusted, conformed, stored."""
-    return Layers(spark, root).bronze()
+    return Layers(spark, root).rebuild("bronze_prices")
 
 
 def watchlist_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Bronze for the eight-symbol watchlist from 2018-01-01 onward, as a full refresh."""
-    return Layers(spark, root, tickers=schemas.WATCHLIST, start=WATCHLIST_START, end=WATCHLIST_END).bronze()
+    return Layers(spark, root, tickers=schemas.WATCHLIST, start=WATCHLIST_START, end=WATCHLIST_END).rebuild("bronze_prices")
 
 
 def bronze_from_panels(spark: SparkSession, root: str) -> DataFrame:
@@ -42,9 +42,7 @@ def bronze_from_panels(spark: SparkSession, root: str) -> DataFrame:
     wide = read_panel(spark, root, schemas.WATCHLIST)
     runs = read_source(spark, root, "download_runs")
     rows = with_load_time(ingest.bronze_from_wide(wide, runs), load_time()).select(*BRONZE_COLUMNS)
-    path = f"{new_run_dir(spark, 'panels')}/bronze_prices"
-    replace_table(rows, path)
-    return spark.read.parquet(path)
+    return replace_table(rows, f"{table_dir(spark, root)}/bronze_from_panels")
 
 
 def load_price_history(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +77,7 @@ def conform_prices(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_prices(spark: SparkSession, root: str) -> DataFrame:
     """Silver: Bronze bars with a close, plus return, range, moving averages, RSI and MACD."""
-    return Layers(spark, root).silver()
+    return Layers(spark, root).rebuild("silver_prices")
 
 
 def gain_loss(spark: SparkSession, root: str) -> DataFrame:
@@ -131,12 +129,12 @@ def next_day_label_unknown_null(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_ticker_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-ticker summary over full history, stored as the Gold summary table."""
-    return Layers(spark, root).gold_summary()
+    return Layers(spark, root).rebuild("gold_ticker_summary")
 
 
 def gold_ml_features(spark: SparkSession, root: str) -> DataFrame:
     """The Gold model-feature table, stored."""
-    return Layers(spark, root).gold_features()
+    return Layers(spark, root).rebuild("gold_ml_features")
 
 
 def refresh_layers(spark: SparkSession, root: str) -> DataFrame:

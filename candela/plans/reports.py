@@ -26,11 +26,9 @@ def answer_requests(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
     """Store answers and rejections next to each other; return both stored tables."""
     requests, silver, layers = _inputs(spark, root)
     answers = req.period_kpis(requests, silver)
-    a_path, r_path = layers.path("period_kpis"), layers.path("request_rejections")
-    replace_table(answers, a_path, sort_keys=("request_id", "ticker"))
-    stored = spark.read.parquet(a_path)
-    replace_table(req.request_rejections(requests, silver, stored), r_path, sort_keys=("request_id",))
-    return stored, spark.read.parquet(r_path)
+    stored = replace_table(answers, layers.path("period_kpis"), sort_keys=("request_id", "ticker"))
+    rejected = req.request_rejections(requests, silver, stored)
+    return stored, replace_table(rejected, layers.path("request_rejections"), sort_keys=("request_id",))
 
 
 def period_kpis(spark: SparkSession, root: str) -> DataFrame:

@@ -1,24 +1,25 @@
 """Inputs, stored layers and the shared folder they live in."""
 
 from candela.sources.tables import (
+    input_mark,
     load_time,
     read_panel,
     read_source,
     replace_table,
-    scan_table,
     table_path,
     with_load_time,
 )
-from candela.sources.workspace import new_run_dir, shared_dir
+from candela.sources.workspace import new_run_dir, shared_dir, table_dir
 
 __all__ = [
+    "input_mark",
     "load_time",
     "new_run_dir",
     "read_panel",
     "read_source",
     "replace_table",
-    "scan_table",
     "shared_dir",
+    "table_dir",
     "table_path",
     "with_load_time",
 ]

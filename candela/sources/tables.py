@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candela import schemas
+from candela.sources.versions import VersionedTable
 
 
 def table_path(root: str, name: str) -> str:
@@ -34,10 +35,15 @@ def read_panel(spark: SparkSession, root: str, tickers=None) -> DataFrame:
     return spark.read.schema(schemas.panel_schema(tickers)).parquet(path)
 
 
-def scan_table(spark: SparkSession, path: str, columns=None) -> DataFrame:
-    """Read a stored layer, whole or projected to ``columns``."""
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
+def input_mark(spark: SparkSession, root: str, name: str) -> str:
+    """A text that changes whenever the files of a landed table do.
+
+    Spark lists paths, lengths and times of the files; no content is read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(root, name))
+    seen = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    found = files.agg(F.count("*").alias("files"), F.sum(seen).alias("mark")).first()
+    return f"{found.files}:{found.mark}"
 
 
 def load_time() -> datetime:
@@ -50,14 +56,13 @@ def with_load_time(df: DataFrame, when: datetime | None = None) -> DataFrame:
     return df.withColumn("loaded_at", F.lit(when).cast("timestamp"))
 
 
-def replace_table(df: DataFrame, path: str, sort_keys=("ticker", "date")) -> int:
-    """Write ``df`` to ``path`` as a full replacement and return its row count.
+def replace_table(df: DataFrame, path: str, sort_keys=("ticker", "date"), note: str | None = None) -> DataFrame:
+    """Make ``df`` the content of the table at ``path`` and return the stored table.
 
     Rows are sorted within each output file by ``sort_keys`` so that Parquet
-    row-group statistics let later scans skip by ticker and date.  The path
-    must not be one that ``df`` itself reads.
+    row-group statistics let later scans skip by ticker and date.  ``df`` may read
+    the table it replaces, and running readers of the earlier rows go on.
     """
-    keys = [k for k in sort_keys if k in df.columns]
-    out = df.sortWithinPartitions(*keys) if keys else df
-    out.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    table = VersionedTable(df.sparkSession, path, df.schema, sort_keys=[k for k in sort_keys if k in df.columns])
+    table.replace(df, note=note)
+    return table.read()

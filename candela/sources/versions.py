@@ -1,0 +1,109 @@
+"""Stored tables whose partitions are replaced without touching the files in use.
+
+New rows go to a folder of their own.  Then one small list, naming the folder of
+every partition, becomes the table's next version.  A list counts once Spark has
+marked it complete (``_SUCCESS``), so a job that stops at any point leaves the
+table as it was before or as it is after the replacement, never in between, and
+running readers keep the files they started with.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+LIST_SCHEMA = "part string, folder string, note string"
+KEPT_VERSIONS = 5
+
+# Folders written by this process, and those of them that newer versions replaced, per table.
+_MADE: set[str] = set()
+_REPLACED: dict[str, list[list[str]]] = {}
+
+
+class VersionedTable:
+    """A table at ``path``, split into partitions by one column or kept whole.
+
+    Without a ``schema`` the stored files' own is read; writing needs one.
+
+    Folders that this process wrote stay for ``kept`` replacements after they leave
+    the table, for readers still at work, and are then removed.  Folders written by
+    other processes are never removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None, partition: str | None = None,
+                 sort_keys=(), kept: int = KEPT_VERSIONS):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.partition, self.sort_keys, self.kept = partition, list(sort_keys), kept
+
+    def _found(self, pattern: str) -> list[str]:
+        """Paths matching a pattern, in order."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+        system = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
+
+    def _newest(self) -> list[T.Row]:
+        """The current list: one row per partition, and one for the table itself."""
+        complete = self._found(f"{self.path}/versions/*/_SUCCESS")
+        if not complete:
+            return []
+        return self.spark.read.schema(LIST_SCHEMA).parquet(complete[-1].removesuffix("/_SUCCESS")).collect()
+
+    def exists(self) -> bool:
+        """Whether any version was completed."""
+        return bool(self._found(f"{self.path}/versions/*/_SUCCESS"))
+
+    def note(self) -> str | None:
+        """What the writer of the current version noted about it."""
+        return next((r.note for r in self._newest() if r.part is None), None)
+
+    def parts(self) -> dict[str, str]:
+        """The folder of each partition, by the partition's value."""
+        return {r.part: r.folder for r in self._newest() if r.part is not None}
+
+    def read(self, values=None) -> DataFrame:
+        """The table's rows, or those of the partitions with the given values."""
+        wanted = None if values is None else {str(v) for v in values}
+        folders = [folder for part, folder in self.parts().items() if wanted is None or part in wanted]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(*folders)
+
+    def replace(self, rows: DataFrame, values=None, note: str | None = None) -> None:
+        """Make ``rows`` the content of the partitions ``values``, or of the whole table.
+
+        ``rows`` may read the table itself.  A large partition is written by several
+        tasks and small ones share a task: adaptive execution evens out their sizes.
+        """
+        folder = f"{self.path}/data-{uuid.uuid4().hex}"
+        _MADE.add(folder)
+        columns = self.schema.fieldNames()
+        if self.partition is None:
+            rows.select(*columns).sortWithinPartitions(*self.sort_keys).write.parquet(folder)
+            written = {"": folder}
+        else:
+            spread = rows.select(*columns, self.partition).hint("rebalance", self.partition)
+            spread.sortWithinPartitions(self.partition, *self.sort_keys).write.partitionBy(self.partition).parquet(folder)
+            written = {found.rsplit("=", 1)[1]: found for found in self._found(f"{folder}/{self.partition}=*")}
+        before = self.parts()
+        gone = set(before) if values is None else {str(v) for v in values}
+        self._commit({p: f for p, f in before.items() if p not in gone} | written, note)
+        self._remove_unused([before[p] for p in gone if p in before])
+
+    def _commit(self, parts: dict[str, str], note: str | None) -> None:
+        lists = self._found(f"{self.path}/versions/*")
+        number = int(lists[-1].rsplit("/", 1)[1].split("-")[0]) + 1 if lists else 1
+        rows = [(None, None, note), *[(part, folder, None) for part, folder in parts.items()]]
+        self.spark.createDataFrame(rows, LIST_SCHEMA).coalesce(1).write.parquet(
+            f"{self.path}/versions/{number:012d}-{uuid.uuid4().hex[:8]}"
+        )
+
+    def _remove_unused(self, replaced: list[str]) -> None:
+        waiting = _REPLACED.setdefault(self.path, [])
+        waiting.append([f for f in replaced if any(made in f for made in _MADE)])
+        while len(waiting) > self.kept:
+            for folder in waiting.pop(0):
+                path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

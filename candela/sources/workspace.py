@@ -10,6 +10,7 @@ the same place.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -42,3 +43,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder no earlier run has used, under the shared folder."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def table_dir(spark: SparkSession, *inputs) -> str:
+    """The folder for tables derived from these inputs, the same in every run."""
+    name = hashlib.sha256(repr(inputs).encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/tables-{name}"

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from candela import schemas
 from candela.operators import requests as req
 from candela.operators.merge import BronzeTable, SilverTable
-from candela.sources.tables import load_time
 
 log = logging.getLogger("candela")
 
@@ -36,9 +35,10 @@ def bronze_stream(
 
     Files are read with the declared landed schema.  Each micro-batch is merged
     by the newest-delivery rule, so an older delivery arriving late never
-    replaces a newer one.  The keys each batch inserted or replaced are written
-    to ``changes`` (one folder per batch, overwritten on replay) for the Silver
-    stream to consume.
+    replaces a newer one.  Then the keys that the batch won are appended to
+    ``changes`` (one folder per batch) for the Silver stream to consume.  A batch
+    that stopped anywhere in between is merged again, which changes nothing, and
+    names the same keys again, which only refreshes their tickers once more.
     """
     source = (
         spark.readStream.schema(schemas.LANDED_BARS)
@@ -47,14 +47,12 @@ def bronze_stream(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        when = load_time()
-        if not table.exists():
-            table.create(batch, when)
-            touched = table.read().select("ticker", "date")
+        if table.exists():
+            table.merge(batch)
         else:
-            touched = table.merge(batch, when)
+            table.create(batch)
         if changes is not None:
-            touched.write.mode("overwrite").parquet(_batch_dir(changes, batch_id))
+            table.keys_won_by(batch).write.mode("append").parquet(_batch_dir(changes, batch_id))
         log.info("bronze batch %d merged", batch_id)
 
     writer = source.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
@@ -75,7 +73,8 @@ def silver_stream(
     A changed bar for an old date changes every later indicator of its ticker,
     so the whole ticker is recomputed from the current Bronze.  Recomputing a
     ticker twice gives the same rows, which makes a replayed batch harmless.
-    Run it after the Bronze stream has committed the changes it reads.
+    It may run beside the Bronze stream: changes are named only once Bronze holds
+    them, and the Bronze files that a refresh reads outlive the next merges.
     """
     source = spark.readStream.schema(CHANGE_SCHEMA).parquet(f"{changes}/*")
 
