@@ -19,14 +19,18 @@ import hashlib
 import os
 import re
 from array import array
+from collections.abc import Iterable
 from pathlib import Path
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from candela.llm.common import Recent, map_texts, read_table
 
 # A word with the white space before it, or white space at the end.
 PIECE = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
+# What meets between two words: the last character, white space and the character after it.
+SEAM = re.compile(r"(?=([^\x20\x09-\x0D][\x20\x09-\x0D][\s\S]?))")
 # A word of Latin-1 letters, alone or before one stop or comma.
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 SIMPLE = re.compile(rf"[ \t-\r]*([{LETTERS}]+)([.,]?)")
@@ -37,15 +41,16 @@ WORDS_REMEMBERED = 200_000
 CHUNKS_REMEMBERED = 25_000
 SEAMS_REMEMBERED = 100_000
 
+# A random 32-bit number for each byte, from which the rolling hash is summed.
+ROLLED = np.random.RandomState(16).randint(0, 2**32, 256, np.uint32)
+
 _WORKER: dict = {}
 
 
 def chunks(data: bytes) -> list[bytes]:
     """``data`` cut before white space at content-defined places; the parts join to ``data``."""
-    import numpy as np
-
     raw = np.frombuffer(data, np.uint8)
-    rolled = np.random.RandomState(16).randint(0, 2**32, 256, np.uint32)[raw]
+    rolled = ROLLED[raw]
     for step in (1, 2, 4, 8):
         rolled[step:] = rolled[step:] + (rolled[:-step] << np.uint32(step))
     space = (raw == 32) | ((raw >= 9) & (raw <= 13))
@@ -72,12 +77,10 @@ class Codec:
             self.merged(*found.groups()) == self.whole(w) for w in tried if (found := SIMPLE.fullmatch(w)))
         self.words = Recent(self.word, WORDS_REMEMBERED)
         self.chunks = Recent(self.built, CHUNKS_REMEMBERED)
-        self.seams = Recent(lambda seam: [], SEAMS_REMEMBERED)
+        self.smooth: set[str] = set()
 
     def whole(self, text: str) -> tuple[bytes, str]:
         """Ids as little-endian unsigned 32-bit integers and the decoded text, by the tokenizer."""
-        import numpy as np
-
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, "<u4").tobytes(), self.tokenizer.decode(ids, skip_special_tokens=False)
 
@@ -95,21 +98,26 @@ class Codec:
 
     def agree(self, left: str, right: str) -> bool:
         """Whether two neighbouring words encode the same together as apart."""
-        known = self.seams[left[-1], right[:2]]
-        if not known:
-            known.append(self.whole(left + right)[0] == self.words[left][0] + self.words[right][0])
-        return known[0]
-
-    def joined(self, parts: list[tuple[bytes, str]]) -> tuple[bytes, str]:
-        return b"".join(p[0] for p in parts), self.glue.join([p[1] for p in parts if p[0]])
+        seam = left[-1] + right[:2]
+        if seam in self.smooth:
+            return True
+        if self.whole(left + right)[0] != self.words[left][0] + self.words[right][0]:
+            return False
+        if len(self.smooth) >= SEAMS_REMEMBERED:
+            self.smooth.clear()
+        self.smooth.add(seam)
+        return True
+
+    def joined(self, parts: Iterable[tuple[bytes, str]]) -> tuple[bytes, str]:
+        ids, decoded = zip(*parts, strict=True)
+        return b"".join(ids), self.glue.join(filter(None, decoded))
 
     def built(self, chunk: bytes) -> tuple[tuple[bytes, str], str, str]:
         """A chunk's ids and decoded text, and its first and last word."""
         text = chunk.decode()
         words = PIECE.findall(text)
-        seams = {(a[-1], b[:2]): (a, b) for a, b in zip(words, words[1:])}
-        if all(self.agree(a, b) for a, b in seams.values()):
-            return self.joined([self.words[w] for w in words]), words[0], words[-1]
+        if self.smooth.issuperset(SEAM.findall(text)) or all(map(self.agree, words, words[1:])):
+            return self.joined(map(self.words.__getitem__, words)), words[0], words[-1]
         return self.whole(text), words[0], words[-1]
 
     def encode(self, text: str) -> tuple[bytes, str]:
