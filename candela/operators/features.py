@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,6 +118,12 @@ def latest_snapshot(silver: DataFrame) -> DataFrame:
     )
 
 
+def period_return(first, last) -> Column:
+    """Change from the first to the last close in percent, to 2 places, halves to even."""
+    # rint keeps the sign of zero: a small fall reads -0.0, as the labels show it
+    return F.rint(pct_change(last, first) * F.lit(100.0)) / F.lit(100.0)
+
+
 def period_figures(df: DataFrame, keys=("ticker",)) -> DataFrame:
     """Header figures of a set of bars per key: endpoints, return, volatility, mean volume.
 
@@ -139,10 +147,7 @@ def period_figures(df: DataFrame, keys=("ticker",)) -> DataFrame:
         "last_date",
         "latest_close",
         "bars",
-        # rint keeps the sign of zero: a small fall reads -0.0, as the labels show it
-        (F.rint(pct_change(F.col("latest_close"), F.col("first_close")) * F.lit(100.0)) / F.lit(100.0)).alias(
-            "period_return"
-        ),
+        period_return("first_close", "latest_close").alias("period_return"),
         "volatility",
         "avg_volume",
     )
@@ -175,39 +180,23 @@ HOLIDAYS = ((1, 1), (12, 25))
 
 
 def calendar_gaps(bronze: DataFrame, holidays=HOLIDAYS) -> DataFrame:
-    """Runs of trading days without a bar with a close, inside each ticker's span.
-
-    The span runs from a ticker's first to its last Bronze bar with a close;
-    trading days are weekdays other than ``holidays``.  One row per run of
-    consecutive missing trading days: ``gap_start``, ``gap_end``,
-    ``missing_days`` and ``null_close_days`` (days of the run that do have a
-    Bronze row, but without a close).  These are the gaps a daily return and
-    the moving averages bridge.
-
-    Calendar days come from ``sequence`` over each ticker's span, so the work
-    per ticker is bounded by its calendar, and missing days are found with an
-    anti-join on (ticker, date) rather than by comparing neighbours.
+    """Trading days missing between two neighbouring bars with a close, one row per gap.
+
+    Trading days are weekdays other than ``holidays``.  ``gap_start`` and ``gap_end`` are
+    the first and last missing ones, ``missing_days`` their number, and
+    ``null_close_days`` how many of them do have a Bronze row, but without a close.
+    These are the gaps a daily return and the moving averages bridge.
     """
-    kept = bronze.where(F.col("close").isNotNull())
-    spans = kept.groupBy("ticker").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
-    days = spans.select("ticker", F.explode(F.sequence("_lo", "_hi")).alias("date"))
-    weekday = F.dayofweek("date").between(2, 6)
-    closed = None
-    for month, day in holidays:
-        c = (F.month("date") == month) & (F.dayofmonth("date") == day)
-        closed = c if closed is None else (closed | c)
-    trading = days.where(weekday & ~closed) if closed is not None else days.where(weekday)
-    missing = trading.join(kept.select("ticker", "date"), ["ticker", "date"], "left_anti")
-    nulls = bronze.where(F.col("close").isNull()).select("ticker", "date", F.lit(1).alias("_null"))
-    missing = missing.join(nulls, ["ticker", "date"], "left")
-    # consecutive missing trading days share (position among trading days - position among missing days)
-    t_rank = F.row_number().over(Window.partitionBy("ticker").orderBy("date"))
-    ranked_days = trading.select("ticker", "date", t_rank.alias("_t"))
-    m = missing.join(ranked_days, ["ticker", "date"])
-    m = m.withColumn("_run", F.col("_t") - F.row_number().over(Window.partitionBy("ticker").orderBy("date")))
-    return m.groupBy("ticker", "_run").agg(
-        F.min("date").alias("gap_start"),
-        F.max("date").alias("gap_end"),
-        F.count(F.lit(1)).alias("missing_days"),
-        F.count("_null").alias("null_close_days"),
-    ).drop("_run")
+    def trading(day: Column) -> Column:
+        closed = [(F.month(day) == month) & (F.dayofmonth(day) == of_month) for month, of_month in holidays]
+        return reduce(lambda open_, shut: open_ & ~shut, closed, F.dayofweek(day).between(2, 6))
+
+    kept, day = F.col("close").isNotNull(), F.col("date")
+    so_far, before = (ticker_window().rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
+    rows = bronze.select("ticker", "date", "close", F.count_if(~kept & trading(day)).over(so_far).alias("nulls"))
+    rows = rows.withColumn("since", F.last(F.when(kept, F.struct("date", "nulls")), True).over(before))
+    gaps = rows.where(kept & (F.datediff("date", "since.date") > 1)).withColumn(
+        "days", F.filter(F.sequence(F.date_add("since.date", 1), F.date_sub("date", 1)), trading))
+    return gaps.where(F.size("days") > 0).select(
+        "ticker", F.get("days", F.lit(0)).alias("gap_start"), F.element_at("days", -1).alias("gap_end"),
+        F.size("days").cast("long").alias("missing_days"), (F.col("nulls") - F.col("since.nulls")).alias("null_close_days"))

@@ -7,6 +7,9 @@ by every run shrinks before it crosses a shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -93,12 +96,9 @@ def _all_missing(wide: DataFrame, cols):
 def panel_delivered(wide: DataFrame) -> DataFrame:
     """Per panel run: the tickers with any non-missing value, and the row count."""
     by_ticker = _value_columns(wide)
-    slots = F.array(*[F.when(~_all_missing(wide, cols), F.lit(t)) for t, cols in by_ticker.items()])
-    per_row = wide.select("run_id", F.filter(slots, lambda x: x.isNotNull()).alias("_t"))
-    return per_row.groupBy("run_id").agg(
-        F.array_distinct(F.flatten(F.collect_list("_t"))).alias("delivered"),
-        F.count(F.lit(1)).alias("rows"),
-    )
+    delivered = [F.when(F.max((~_all_missing(wide, cols)).cast("int")) == 1, F.lit(t)) for t, cols in by_ticker.items()]
+    return wide.groupBy("run_id").agg(
+        F.array_compact(F.array(*delivered)).alias("delivered"), F.count(F.lit(1)).alias("rows"))
 
 
 def bars_delivered(landed: DataFrame) -> DataFrame:
@@ -144,32 +144,23 @@ def run_audit(runs: DataFrame, landed: DataFrame, wide: DataFrame) -> DataFrame:
 def revised_bars(landed: DataFrame) -> DataFrame:
     """Ticker-days delivered with two or more distinct value tuples.
 
-    NaN counts as NULL, and two NULLs are equal.  Runs repeating a row count
-    once.  First the rows collapse to distinct (ticker, date, run, version)
-    with partial aggregation; the per-day counts then run over that set.
+    NaN counts as NULL, and two NULLs are equal.  A run's copies of a row count once.
+    Rows first collapse to one per run, then to one per version, each with partial
+    aggregation, so no distinct count is needed.
     """
-    values = ("open", "high", "low", "close", "adj_close", "volume")
-    version = F.struct(*[nan_to_null(c).alias(c) for c in values])
-    distinct_rows = landed.groupBy("ticker", "date", "run_id", version.alias("v")).agg(
-        F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at")
-    )
-    per_day = distinct_rows.groupBy("ticker", "date").agg(
-        F.count_distinct("run_id").alias("runs"),
-        F.count_distinct("v").alias("versions"),
-        F.min("first_fetched_at").alias("first_fetched_at"),
-        F.max("last_fetched_at").alias("last_fetched_at"),
-        F.count_distinct("v.close").alias("_closes"),
-        F.max(F.col("v.close").isNull().cast("int")).alias("_null_close"),
-    )
-    return per_day.where(F.col("versions") >= 2).select(
-        "ticker",
-        "date",
-        "runs",
-        "versions",
-        "first_fetched_at",
-        "last_fetched_at",
-        ((F.col("_closes") + F.col("_null_close")) > 1).alias("close_changed"),
-    )
+    values = [nan_to_null(c).alias(c) for c in ("open", "high", "low", "close", "adj_close", "volume")]
+    fetched = F.min("first_fetched_at").alias("first_fetched_at"), F.max("last_fetched_at").alias("last_fetched_at")
+    per_run = landed.groupBy("ticker", "date", "run_id", *values).agg(
+        F.min("fetched_at").alias("first_fetched_at"), F.max("fetched_at").alias("last_fetched_at"))
+    versions = per_run.groupBy("ticker", "date", "open", "high", "low", "close", "adj_close", "volume").agg(
+        F.count("*").alias("runs"), *fetched)
+    days = versions.groupBy("ticker", "date").agg(
+        F.sum("runs").alias("runs"), F.count("*").alias("versions"), *fetched, F.count("close").alias("_closes"),
+        (F.min("close") != F.max("close")).alias("_moved"))
+    some_missing = (F.col("_closes") > 0) & (F.col("_closes") < F.col("versions"))
+    return days.where("versions >= 2").select(
+        "ticker", "date", "runs", "versions", "first_fetched_at", "last_fetched_at",
+        (some_missing | F.coalesce("_moved", F.lit(False))).alias("close_changed"))
 
 
 def late_rows(landed: DataFrame) -> DataFrame:
@@ -261,3 +252,30 @@ def feed_reconciliation(bars: DataFrame, panels: DataFrame, tolerance: float = 1
         "ticker", "date", "bars_close", "panel_close", (y - x).alias("close_diff"),
         "bars_volume", "panel_volume", agrees.alias("agrees"),
     )
+
+
+def bar_repairs(landed: DataFrame) -> DataFrame:
+    """Ticker-days whose newest delivery is missing values or impossible, with its ``faults``.
+
+    ``repair_run_id`` and ``repair_close`` come from the newest delivery of the same
+    ticker-day without a fault, NULL when there is none.  Zero volume is no fault.
+    """
+    prices = [nan_to_null(c) for c in ("open", "high", "low", "close", "adj_close")]
+    found = {
+        "inverted_range": nan_to_null("high") < nan_to_null("low"),
+        "missing_price": reduce(or_, [p.isNull() for p in prices]),
+        "missing_volume": nan_to_null("volume").isNull(),
+        "zero_price": reduce(or_, [F.coalesce(p <= 0, F.lit(False)) for p in prices]),
+    }
+    # One bit per fault keeps the aggregation's buffer fixed-width.
+    bits = sum((F.when(fault, 1 << k).otherwise(0) for k, fault in enumerate(found.values())), F.lit(0))
+    rows = landed.select("ticker", "date", "run_id", nan_to_null("close").alias("close"), bits.alias("bits"),
+                         delivery_rank().alias("rank"))
+    sound = F.when(F.col("bits") == 0, F.col("rank"))
+    days = rows.groupBy("ticker", "date").agg(
+        F.max_by("run_id", "rank").alias("run_id"), F.max_by("bits", "rank").alias("bits"),
+        F.max_by(F.when(F.col("bits") == 0, F.col("run_id")), sound).alias("repair_run_id"),
+        F.max_by(F.when(F.col("bits") == 0, F.col("close")), sound).alias("repair_close"))
+    names = F.array_compact(F.array(*[
+        F.when(F.col("bits").bitwiseAND(F.lit(1 << k)) != 0, F.lit(name)) for k, name in enumerate(found)]))
+    return days.where("bits != 0").select("ticker", "date", "run_id", names.alias("faults"), "repair_run_id", "repair_close")

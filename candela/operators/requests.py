@@ -12,6 +12,10 @@ Silver bounds, so at most one bucket per year of data) and the join is an
 equi-join on (ticker, year) plus the date range: every join key holds at most
 one year of bars, the work equals the slice sizes, and a hot key is left to
 adaptive skew-join splitting of the request side.
+
+Figures of a period do not read its slice.  Each distinct period is put together from
+one summary per whole year and ticker, and joined with bars only in the years that it
+covers in part, at most two.
 """
 
 from __future__ import annotations
@@ -19,10 +23,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candela.operators.features import date_bounds, period_figures, rsi_zone
+from candela.operators.features import date_bounds, period_return, rsi_zone
 
 # Unicode-aware white space at either end of the typed ticker.
 _EDGE_SPACE = "(?U)^\\s+|\\s+$"
+# What identifies a distinct period of a ticker.
+PERIOD = ("silver_ticker", "start_date", "end_date")
 
 
 def ticker_key(col: Column) -> Column:
@@ -67,6 +73,17 @@ def matched_requests(requests: DataFrame, silver: DataFrame) -> DataFrame:
     return resolved.where(F.col("_key").isNotNull()).join(tickers, "_key", "inner")
 
 
+def _years(periods: DataFrame) -> DataFrame:
+    """Each period once per calendar year with data that it touches, and whether it holds all of that year's data."""
+    first, last = F.col("_data_first"), F.col("_data_last")
+    covered = periods.where("start_date <= end_date AND start_date <= _data_last AND end_date >= _data_first")
+    years = covered.withColumn("_year", F.explode(F.sequence(
+        F.year(F.greatest("start_date", first)), F.year(F.least("end_date", last)))))
+    whole = (F.col("start_date") <= F.greatest(F.make_date("_year", F.lit(1), F.lit(1)), first)) & (
+        F.col("end_date") >= F.least(F.make_date("_year", F.lit(12), F.lit(31)), last))
+    return years.withColumn("_whole", whole).drop("_data_first", "_data_last")
+
+
 def slice_rows(requests: DataFrame, silver: DataFrame, columns=None) -> DataFrame:
     """Every (request, matched ticker, Silver bar in the period) row.
 
@@ -76,16 +93,8 @@ def slice_rows(requests: DataFrame, silver: DataFrame, columns=None) -> DataFram
     columns = [c for c in (columns or silver.columns) if c not in ("ticker",)]
     if "date" not in columns:
         columns = ["date", *columns]
-    m = matched_requests(requests, silver).where(F.col("start_date") <= F.col("end_date"))
-    lo = F.greatest(F.year("start_date"), F.year("_data_first"))
-    hi = F.least(F.year("end_date"), F.year("_data_last"))
-    buckets = m.where(lo <= hi).select(
-        "request_id",
-        "silver_ticker",
-        "start_date",
-        "end_date",
-        F.explode(F.sequence(lo, hi)).alias("_year"),
-    )
+    matched = matched_requests(requests, silver).select("request_id", *PERIOD, "_data_first", "_data_last")
+    buckets = _years(matched).drop("_whole")
     bars = silver.select(F.col("ticker").alias("silver_ticker"), F.year("date").alias("_year"), *columns)
     joined = buckets.join(bars, ["silver_ticker", "_year"], "inner").where(
         F.col("date").between(F.col("start_date"), F.col("end_date"))
@@ -99,26 +108,50 @@ def slice_rows(requests: DataFrame, silver: DataFrame, columns=None) -> DataFram
     )
 
 
+def _summaries(bars: DataFrame, *keys: str) -> DataFrame:
+    """What the figures of a period need to know about a group of bars."""
+    returns = F.col("daily_return_pct")
+    return bars.groupBy(*keys).agg(
+        F.min("date").alias("first_date"), F.min_by("close", "date").alias("first_close"),
+        F.max("date").alias("last_date"), F.max_by("close", "date").alias("last_close"),
+        F.struct(F.count(returns).alias("n"), F.coalesce(F.avg(returns), F.lit(0.0)).alias("mean"),
+                 F.coalesce(F.var_pop(returns) * F.count(returns), F.lit(0.0)).alias("squares")).alias("returns"),
+        F.count("volume").alias("volumes"), F.sum(F.col("volume").cast("double")).alias("volume"))
+
+
+def request_figures(requests: DataFrame, silver: DataFrame) -> DataFrame:
+    """Endpoints, volatility and mean volume per request and matched ticker with bars in the period."""
+    matched = matched_requests(requests, silver)
+    years = _years(matched.select(*PERIOD, "_data_first", "_data_last").distinct())
+    bars = silver.select(F.col("ticker").alias("silver_ticker"), F.year("date").alias("_year"),
+                         "date", "close", "daily_return_pct", "volume")
+    whole = years.where("_whole").join(_summaries(bars, "silver_ticker", "_year"), ["silver_ticker", "_year"])
+    partly = years.where("NOT _whole").join(bars, ["silver_ticker", "_year"]).where("date BETWEEN start_date AND end_date")
+    pieces = whole.drop("_whole").unionByName(_summaries(partly, *PERIOD, "_year"))
+    # A period has one piece per year.
+    merged = pieces.groupBy(*PERIOD).agg(
+        F.min("first_date").alias("first_date"), F.min_by("first_close", "first_date").alias("first_close"),
+        F.max("last_date").alias("last_date"), F.max_by("last_close", "last_date").alias("last_close"),
+        F.collect_list("returns").alias("returns"), F.sum("returns.n").alias("n"),
+        (F.sum(F.col("returns.n") * F.col("returns.mean")) / F.nullif(F.sum("returns.n"), F.lit(0))).alias("mean"),
+        F.try_divide(F.sum("volume"), F.sum("volumes")).alias("avg_volume"))
+    squares = F.aggregate("returns", F.lit(0.0), lambda total, r: total + r["squares"] + r["n"] * F.pow(
+        r["mean"] - F.col("mean"), F.lit(2)))
+    figures = merged.withColumn("volatility", F.when(F.col("n") > 1, F.sqrt(squares / (F.col("n") - 1))))
+    return matched.select("request_id", *PERIOD).join(figures, list(PERIOD)).withColumnRenamed("silver_ticker", "ticker")
+
+
 def period_kpis(requests: DataFrame, silver: DataFrame) -> DataFrame:
     """Latest close, period return, volatility and mean volume per request and matched ticker."""
-    rows = slice_rows(requests, silver, ["date", "close", "daily_return_pct", "volume"])
-    figs = period_figures(rows, keys=("request_id", "ticker", "start_date", "end_date"))
-    return figs.select(
-        "request_id", "ticker", "start_date", "end_date", "latest_close", "period_return", "volatility", "avg_volume"
-    )
+    return request_figures(requests, silver).select(
+        "request_id", "ticker", "start_date", "end_date", F.col("last_close").alias("latest_close"),
+        period_return("first_close", "last_close").alias("period_return"), "volatility", "avg_volume")
 
 
 def period_endpoints(requests: DataFrame, silver: DataFrame) -> DataFrame:
-    rows = slice_rows(requests, silver, ["date", "close", "daily_return_pct", "volume"])
-    figs = period_figures(rows, keys=("request_id", "ticker"))
-    return figs.select(
-        "request_id",
-        "ticker",
-        "first_date",
-        "first_close",
-        "last_date",
-        F.col("latest_close").alias("last_close"),
-    )
+    """Dates and closes of the first and last bar of each request's period."""
+    return request_figures(requests, silver).select(
+        "request_id", "ticker", "first_date", "first_close", "last_date", "last_close")
 
 
 def request_rejections(requests: DataFrame, silver: DataFrame, answered: DataFrame | None = None) -> DataFrame:

@@ -586,7 +586,112 @@ SELECT a.ticker, a.date, a.close AS bars_close, b.close AS panel_close, b.close
 FROM ({BRONZE_ROWS}) a JOIN ({PANEL_BRONZE_ROWS}) b ON a.ticker = b.ticker AND a.date = b.date
 """
 
+_COUNTING_ROWS = f"SELECT DISTINCT * FROM ({LANDED_CLEAN}) WHERE close > 0 AND adj_close > 0"
+
+REBASED_PRICES = f"""
+WITH counting AS ({_COUNTING_ROWS}),
+kept AS (SELECT * FROM counting QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, run_id DESC) = 1),
+days AS (SELECT *, lag(date) OVER (PARTITION BY ticker ORDER BY date) AS previous FROM kept),
+links AS (
+  SELECT d.ticker, d.date, (p.adj_close / p.close) / (n.adj_close / n.close) AS step
+  FROM days d JOIN counting n ON n.ticker = d.ticker AND n.date = d.date
+  JOIN counting p ON p.ticker = d.ticker AND p.date = d.previous AND p.run_id = n.run_id
+  QUALIFY row_number() OVER (PARTITION BY d.ticker, d.date ORDER BY n.fetched_at DESC, n.run_id DESC) = 1),
+scaled AS (
+  SELECT d.*, previous IS NOT NULL AND step IS NULL AS unlinked,
+         coalesce(product(coalesce(step, 1)) OVER (PARTITION BY d.ticker ORDER BY d.date
+                  ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING), 1) AS factor
+  FROM days d LEFT JOIN links l ON l.ticker = d.ticker AND l.date = d.date)
+SELECT ticker, date, open * factor AS open, high * factor AS high, low * factor AS low, close * factor AS close,
+       CAST(round(volume) AS BIGINT) AS volume, factor, unlinked
+FROM scaled
+"""
+
+CALENDAR_BARS = f"""
+WITH periods AS (
+  SELECT *, 'week' AS unit, CAST(date_trunc('week', date) AS DATE) AS start_date FROM ({REBASED_PRICES})
+  UNION ALL SELECT *, 'month', CAST(date_trunc('month', date) AS DATE) FROM ({REBASED_PRICES})),
+bars AS (
+  SELECT ticker, unit, start_date, count(*) AS days, arg_min(open, date) FILTER (open IS NOT NULL) AS open,
+         max(high) AS high, min(low) AS low, arg_max(close, date) AS close, CAST(sum(volume) AS DECIMAL(38, 0)) AS volume
+  FROM periods GROUP BY ALL)
+SELECT *, {_ra("(close - lag(close) OVER w) / lag(close) OVER w * 100", 4)} AS return_pct
+FROM bars WINDOW w AS (PARTITION BY ticker, unit ORDER BY start_date)
+"""
+
+SIGNAL_BACKTEST = f"""
+WITH days AS (
+  SELECT ticker, lead(close) OVER w / close AS growth,
+         close > avg(close) OVER (w ROWS 19 PRECEDING) * (1 + 1e-9) AS on_20,
+         close > avg(close) OVER (w ROWS 49 PRECEDING) * (1 + 1e-9) AS on_50
+  FROM ({REBASED_PRICES}) WINDOW w AS (PARTITION BY ticker ORDER BY date)),
+signals AS (SELECT ticker, 'sma_20' AS signal, growth, on_20 AS held FROM days
+            UNION ALL SELECT ticker, 'sma_50', growth, on_50 FROM days)
+SELECT ticker, signal, count(*) AS days, count(*) FILTER (held) AS days_in,
+       count(*) FILTER (held AND growth > 1 + 1e-9) AS wins,
+       coalesce(product(growth) FILTER (held), 1) AS signal_growth, product(growth) AS hold_growth
+FROM signals WHERE growth IS NOT NULL GROUP BY ALL
+"""
+
+TICKER_RISK_REPORT = f"""
+WITH prices AS MATERIALIZED (SELECT ticker, date, close FROM ({REBASED_PRICES})),
+peaks AS (SELECT *, max(close) OVER (PARTITION BY ticker ORDER BY date) AS peak FROM prices),
+falls AS (SELECT *, (peak - close) / peak * 100 AS fall FROM peaks),
+worst AS (SELECT ticker, max(fall) AS fall FROM falls GROUP BY ticker),
+trough AS (SELECT f.ticker, min(f.date) AS date, arg_min(f.peak, f.date) AS peak FROM falls f JOIN worst w USING (ticker)
+           WHERE w.fall > 1e-9 AND f.fall >= w.fall - 1e-9 GROUP BY f.ticker),
+moves AS (SELECT ticker, date, lag(date) OVER w AS previous, close / lag(close) OVER w - 1 AS r
+          FROM prices WINDOW w AS (PARTITION BY ticker ORDER BY date)),
+common AS (SELECT a.ticker, a.r AS own, b.r AS market FROM moves a JOIN moves b USING (date, previous) WHERE b.ticker = 'QXTM'),
+market AS (SELECT ticker, count(*) AS n, covar_samp(own, market) / nullif(var_samp(market), 0) AS beta,
+                  corr(own, market) AS correlation, max(market) - min(market) > 1e-9 AS varies,
+                  max(own) - min(own) > 1e-9 AS own_varies
+           FROM common GROUP BY ticker)
+SELECT w.ticker, CASE WHEN t.date IS NULL THEN 0.0 ELSE w.fall END AS max_fall_pct,
+       (SELECT min(p.date) FROM prices p WHERE p.ticker = w.ticker AND p.close >= t.peak * (1 - 1e-9)) AS peak_date,
+       t.date AS trough_date,
+       (SELECT min(p.date) FROM prices p WHERE p.ticker = w.ticker AND p.date > t.date AND p.close >= t.peak * (1 - 1e-9))
+         AS recovery_date,
+       coalesce(m.n, 0) AS common_days, CASE WHEN m.n >= 2 AND varies THEN beta END AS beta,
+       CASE WHEN m.n >= 2 AND varies AND own_varies THEN correlation END AS correlation
+FROM worst w LEFT JOIN trough t USING (ticker) LEFT JOIN market m USING (ticker)
+"""
+
+SIGNAL_EVENTS = f"""
+WITH lines AS (
+  SELECT ticker, date, unnest([
+    {{'line': 'sma_20', 'value': close, 'level': sma_20}}, {{'line': 'sma_50', 'value': close, 'level': sma_50}},
+    {{'line': 'macd_signal', 'value': macd, 'level': macd_signal}}, {{'line': 'rsi_30', 'value': rsi_14, 'level': 30.0}},
+    {{'line': 'rsi_70', 'value': rsi_14, 'level': 70.0}}], recursive := true)
+  FROM ({SILVER_PRICES})),
+sides AS (SELECT *, value > level AS above FROM lines WHERE value != level)
+SELECT ticker, date, line, CASE WHEN above THEN 'up' ELSE 'down' END AS direction, value, level
+FROM sides QUALIFY above != lag(above) OVER (PARTITION BY ticker, line ORDER BY date)
+"""
+
+BAR_REPAIRS = f"""
+WITH judged AS (
+  SELECT *, list_filter([
+    CASE WHEN high < low THEN 'inverted_range' END,
+    CASE WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL OR adj_close IS NULL THEN 'missing_price' END,
+    CASE WHEN volume IS NULL THEN 'missing_volume' END,
+    CASE WHEN least(open, high, low, close, adj_close) <= 0 THEN 'zero_price' END], lambda x: x IS NOT NULL) AS faults
+  FROM ({LANDED_CLEAN})),
+newest AS (SELECT * FROM judged
+  QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, run_id DESC) = 1),
+sound AS (SELECT * FROM judged WHERE len(faults) = 0
+  QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC, run_id DESC) = 1)
+SELECT n.ticker, n.date, n.run_id, n.faults, s.run_id AS repair_run_id, s.close AS repair_close
+FROM newest n LEFT JOIN sound s USING (ticker, date) WHERE len(n.faults) > 0
+"""
+
 REFERENCE_SQL = {
+    "rebased_prices": REBASED_PRICES,
+    "calendar_bars": CALENDAR_BARS,
+    "signal_backtest": SIGNAL_BACKTEST,
+    "ticker_risk_report": TICKER_RISK_REPORT,
+    "signal_events": SIGNAL_EVENTS,
+    "bar_repairs": BAR_REPAIRS,
     "load_price_history": LOAD_PRICE_HISTORY,
     "adjust_ohlc": ADJUST_OHLC,
     "conform_prices": CONFORM_PRICES,
