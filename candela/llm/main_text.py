@@ -15,6 +15,7 @@ own words are hidden from the features, so that pages without marks can be read
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -28,7 +29,13 @@ from candela.llm.common import map_texts, read_table
 SAMPLE_PAGES = 1000
 
 # Elements whose content is never text of the page.
-SILENT = {"script", "style", "noscript", "template", "head", "title", "svg", "iframe", "object", "button", "select", "textarea"}
+SILENT = {"script", "style", "noscript", "template", "title", "svg", "iframe", "object", "button", "select", "textarea"}
+# Elements that can stand in a head; any other one ends it, as text does, because </head> may be left out.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "noscript", "script", "style", "template", "title"}
+# Elements that cannot stand in an svg and end one that was left open.
+NOT_IN_SVG = {"b", "big", "blockquote", "body", "br", "center", "code", "dd", "div", "dl", "dt", "em", "embed", "h1", "h2", "h3", "h4",
+              "h5", "h6", "hr", "i", "img", "li", "listing", "menu", "meta", "nobr", "ol", "p", "pre", "ruby", "s", "small", "span",
+              "strike", "strong", "sub", "sup", "table", "tt", "u", "ul", "var"}
 # Elements without content.
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 # Elements that do not start a new block.
@@ -52,6 +59,7 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.parent, self.words, self.tags, self.text, self.linked = [-1], [frozenset()], ["#page"], [""], [0]
         self.open, self.pieces, self.silent, self.link, self.link_chars, self.inner = [0], [], None, 0, 0, [0]
+        self.head, self.within = False, Counter()
         self.feed(html)
         self.close()
         self._end_block()
@@ -69,10 +77,19 @@ class Page(HTMLParser):
         self.pieces, self.link_chars = [], 0
 
     def handle_starttag(self, tag, attrs):
+        if self.silent == "svg" and self._leaves_svg(tag):
+            self.silent = None
         if self.silent:
+            self.within[tag] += 1
             return
+        if tag == "head":
+            self.head = True
+            return
+        self.head = self.head and tag in IN_HEAD
         if tag in SILENT:
-            self.silent = tag
+            self.silent, self.within = tag, Counter()
+        elif self.head:
+            return
         elif tag in INLINE:
             self.inner[self.open[-1]] += 1
             self.link += tag == "a"
@@ -88,11 +105,33 @@ class Page(HTMLParser):
                 self.open.append(node)
 
     def handle_startendtag(self, tag, attrs):
+        # Only an svg and what stands in it can end themselves; elsewhere the slash means nothing.
+        if self.silent == "svg" and not self._leaves_svg(tag) or tag == "svg":
+            return
         self.handle_starttag(tag, attrs)
 
+    def _leaves_svg(self, tag: str) -> bool:
+        return tag in NOT_IN_SVG and not self.within["foreignobject"]
+
+    def _ends_silence(self, tag: str) -> bool:
+        """Whether an end tag closes an element around a button or svg that was left open."""
+        if self.silent not in ("button", "svg"):
+            return False
+        if self.within[tag]:
+            self.within[tag] -= 1
+            return False
+        return bool(self.link) if tag == "a" else any(self.tags[node] == tag for node in self.open)
+
     def handle_endtag(self, tag):
         if self.silent:
-            self.silent = None if tag == self.silent else self.silent
+            if tag == self.silent:
+                self.silent = None
+                return
+            if not self._ends_silence(tag):
+                return
+            self.silent = None
+        if tag == "head":
+            self.head = False
         elif tag == "a":
             self.link = max(0, self.link - 1)
         elif tag not in INLINE:
@@ -103,7 +142,9 @@ class Page(HTMLParser):
                     break
 
     def handle_data(self, data):
-        if not self.silent:
+        if self.head and not self.silent and data.strip():
+            self.head = False
+        if not self.silent and not self.head:
             self.pieces.append(data)
             if self.link:
                 self.link_chars += len(data)

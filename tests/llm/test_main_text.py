@@ -55,6 +55,20 @@ def test_choices_never_contradict():
     assert read.main_text(odds) == "four <b> é x y"
 
 
+@pytest.mark.parametrize("html", [
+    "<html><head><title>no</title><meta name=a><style>no</style><body><p>one</p><p>two</p>",
+    "<head><title>no</title><link rel=a><p>one</p><p>two</p>",
+    "<head><noscript><img src=a></noscript><title>no</title>\n one<p>two</p>",
+    '<head></head><p><svg class="icon"/>one</p><p>two</p>',
+    "<p>one<svg/></p><svg><path/><text>no</text></svg><p>two</p>",
+    "<div><a><svg><path></a>one</div><svg><g><p>two</p>",
+    "<svg><foreignObject><p>no</p></foreignObject><text>no</text></svg><p>one</p><p>two</p>",
+    "<div><button><b>no</b></div><p>one</p><p>two</p>",
+])
+def test_text_after_elements_without_an_end_tag(html):
+    assert [text for text in main_text.Page(html).text if text] == ["one", "two"]
+
+
 def test_trees_learn_an_interaction():
     rng = np.random.RandomState(0)
     x = rng.rand(2000, 3)
