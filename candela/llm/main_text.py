@@ -15,6 +15,7 @@ own words are hidden from the features, so that pages without marks can be read
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from html.parser import HTMLParser
 
@@ -201,21 +202,27 @@ class Page(HTMLParser):
 
 
 def learn(pages: DataFrame, sample: int = SAMPLE_PAGES) -> BoostedTrees:
-    """The model, from about ``sample`` pages chosen by hash among those that mark one article."""
-    usable = pages.filter(F.col("html").contains("<article"))
-    rate = sample / max(1, usable.count())
-    chosen = usable.filter(F.pmod(F.xxhash64("html"), F.lit(1_000_000)) < int(min(1, rate) * 1_000_000))
+    """The model, from about ``sample`` pages chosen by hash among those that mark one article.
+
+    Copies of a page count as one, so a page that fills much of the table is read once.
+    """
+    usable = pages.filter(F.col("html").contains("<article")).select(F.xxhash64("html").alias("page"), "html")
+    rate = sample / max(1, usable.select("page").distinct().count())
+    chosen = usable.filter(F.pmod("page", F.lit(1_000_000)) < int(min(1, rate) * 1_000_000)).dropDuplicates(["page"])
 
     def describe(htmls):
         rows = []
-        for k, page in enumerate(map(Page, htmls)):
+        for html in htmls:
+            page = Page(html)
             labels = page.marked()
             known = labels is not None
-            rows.append((page.features(k % 2 == 1).ravel().tolist() if known else None, labels.tolist() if known else None))
+            hide = zlib.crc32(html.encode("utf-8", "replace")) % 2 == 1
+            rows.append((page.features(hide).ravel().tolist() if known else None, labels.tolist() if known else None))
         return tuple(zip(*rows, strict=True))
 
     columns = "features array<double>, labels array<boolean>"
-    found = map_texts(chosen, "page_id", "html", columns, lambda: describe).filter("labels IS NOT NULL").collect()
+    found = map_texts(chosen, "page", "html", columns, lambda: describe).filter("labels IS NOT NULL").collect()
+    found.sort(key=lambda r: r.page)
     if not found:
         raise ValueError("no page marks its article, so there is nothing to learn from")
     labels = np.concatenate([r.labels for r in found]).astype(float)

@@ -38,6 +38,14 @@ def test_unseen_pages_give_their_article(spark, model):
     assert np.mean(right[:40]) >= 0.95 and np.mean(right[40:]) >= 0.9
 
 
+def test_copies_of_a_page_are_learned_from_once(spark, monkeypatch):
+    monkeypatch.setattr(main_text, "BoostedTrees", lambda features, labels: len(labels))
+    pages = [page(i)[0] for i in range(5)]
+    learned = [main_text.learn(spark.createDataFrame(list(enumerate(htmls)), "page_id long, html string"))
+               for htmls in (pages, pages + pages[:1] * 200)]
+    assert learned == [sum(len(main_text.Page(html).parent) for html in pages)] * 2
+
+
 def test_odd_pages(spark, model):
     odd = [None, "", "   ", "<", "<p", "</div></div>", "<!-- <p>a</p>", "<script>let a = '<p>'", "<p>" * 3000, "&amp;&nbsp;", "<div>" * 3000]
     docs = spark.createDataFrame([(None, h) for h in odd], "page_id long, html string")
