@@ -15,6 +15,9 @@ from candela.sources.workspace import new_run_dir
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Column that tells rows apart where ids are missing or repeated.
+ROW = "_row"
+
 # Rows of a stored table that may be broadcast: a few dozen MB at most.
 BROADCAST_ROWS = 500_000
 
@@ -33,6 +36,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def stored_with_row_keys(df: DataFrame, label: str) -> DataFrame:
+    """``df`` stored with a bigint ``ROW`` that no two rows share; storing it keeps the keys the same in every read."""
+    return stored(df.withColumn(ROW, F.monotonically_increasing_id()), label)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it was counted to hold at most ``max_rows`` rows.
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm.common import broadcast_if_small, read_table, stored
+from candela.llm.common import ROW, broadcast_if_small, read_table, stored, stored_with_row_keys
 
 WIDTH = 5
 CONTAINED = 0.8
@@ -82,7 +82,8 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns."""
-    found = find_items(docs, read_table(spark, root, "benchmark"))
-    hit = stored(found.select("doc_id").distinct(), "contaminated")
-    return docs.join(broadcast_if_small(hit), "doc_id", "left_anti").select(docs.columns)
+    """The documents that contain no benchmark item, with all their columns; ``doc_id`` may be missing or repeated."""
+    rows = stored_with_row_keys(docs, "searched")
+    found = find_items(rows, read_table(spark, root, "benchmark"), ROW)
+    hit = stored(found.select(ROW).distinct(), "contaminated")
+    return rows.join(broadcast_if_small(hit), ROW, "left_anti").select(docs.columns)

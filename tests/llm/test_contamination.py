@@ -47,3 +47,11 @@ def test_repeated_rows_null_keys_and_empty_tables(spark):
     assert [tuple(r) for r in contamination.find_items(docs, items).collect()] == [(1, 7, 1.0)]
     assert contamination.find_items(docs, items.limit(0)).count() == 0
     assert contamination.find_items(docs.limit(0), items).count() == 0
+
+
+def test_documents_without_an_id_are_searched_and_removed(spark, tmp_path):
+    """Made-up rows; two of them share an id, and only one of these holds the item."""
+    spark.createDataFrame([(7, "a b c d e")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, "x a b c d e"), (None, "clean"), (1, "a b c d e"), (1, "clean too"), (2, None)]
+    kept = contamination.keep_uncontaminated(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(None, "clean"), (1, "clean too"), (2, None)], key=str)
