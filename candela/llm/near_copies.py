@@ -23,7 +23,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candela.llm.common import broadcast_if_small, map_texts, read_table, stored
+from candela.llm.common import ROW, broadcast_if_small, map_texts, read_table, stored, stored_with_row_keys
 from candela.llm.components import components
 from candela.llm.shingles import mixed, shingle_sets
 
@@ -159,6 +159,16 @@ def document_copies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near copies, with all its columns."""
-    copies = stored(group_copies(docs).filter("NOT kept").select("doc_id").distinct(), "copies")
-    return docs.join(broadcast_if_small(copies), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies, with all its columns: that with the smallest ``doc_id``.
+
+    Rows are told apart by a key of their own, so ``doc_id`` may be missing or repeated.
+    """
+    rows = stored_with_row_keys(docs, "compared")
+    grouped = group_copies(rows.select(F.col(ROW).alias("doc_id"), "text"))
+    copies = stored(grouped.filter("NOT kept").select(F.col("doc_id").alias(ROW), "component_id"), "copies")
+    members = copies.union(copies.select("component_id", "component_id").distinct())
+    known = stored(members.join(rows.select(ROW, "doc_id"), ROW), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", ROW))
+    stay = known.groupBy("component_id").agg(first.alias("first")).select(F.col(f"first.{ROW}").alias(ROW))
+    gone = stored(known.select(ROW).join(stay, ROW, "left_anti"), "removed")
+    return rows.join(broadcast_if_small(gone), ROW, "left_anti").select(docs.columns)

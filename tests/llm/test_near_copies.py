@@ -73,6 +73,14 @@ def test_repeated_rows_null_keys_and_empty_tables(spark):
     assert near_copies.group_copies(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    """Made-up rows with repeated, shared and missing ids."""
+    rows = [(5, "a b"), (5, "a b"), (3, "c d"), (3, "e f"), (2, "e f"), (None, "g h"), (None, "g h"), (None, "c d"), (None, None), (None, "")]
+    kept = near_copies.keep_first_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    want = [(5, "a b"), (3, "c d"), (2, "e f"), (None, "g h"), (None, None), (None, "")]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
+
+
 def test_components_of_chains_and_loops(spark):
     links = [(i, i + 1) for i in range(10, 60)] + [(70, 71), (71, 70), (80, 80), (None, 1)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "x long, y long")).collect()}
