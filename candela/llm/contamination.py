@@ -3,10 +3,10 @@
 An item of n distinct shingles of five words is contained in a document when the
 document has at least 80 percent of them.  Then at most n / 5 are missing, so one of
 the item's n / 5 + 1 smallest shingle hashes must be among the document's: those are
-its signature, whatever the length of the document around it.  Items are partitioned
-by size, because the hashes of a short item's signature spread further: each
-partition has its own largest hash, and a document's shingle is looked up only if
-it is below that of some partition.
+its signature, whatever the length of the document around it.  All signatures are
+searched at once, and a document's shingle is looked up only if it is not above the
+largest hash in any of them.  Short items have few shingles to choose from, so with
+one among the items most shingles may be looked up.
 
 Candidates are then confirmed by counting the item's shingles in the whole text.
 Words are runs of letters and digits in lower case, so marks and line breaks put
@@ -38,14 +38,14 @@ def _hashed(rows: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def signatures(items: DataFrame, key: str = "item_id", text: str = "text", contained: float = CONTAINED) -> DataFrame:
-    """Per item its distinct ``hashes``, its ``part`` by size and its ``signature``.
+    """Per item its distinct ``hashes`` and its ``signature``.
 
     Items of fewer than five words have no shingle and are left out.
     """
     sets = _hashed(items, key, text).select(F.col("key").alias("item"), F.array_sort(F.array_distinct("hashes")).alias("hashes"))
     missing = F.floor(F.size("hashes") * F.lit(1 - contained) + 1e-9).cast("int")
     return sets.filter(F.size("hashes") > 0).select(
-        "item", "hashes", F.floor(F.log2(F.size("hashes"))).alias("part"), F.slice("hashes", F.lit(1), missing + 1).alias("signature"))
+        "item", "hashes", F.slice("hashes", F.lit(1), missing + 1).alias("signature"))
 
 
 def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id",
@@ -56,9 +56,7 @@ def find_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str
     containment counts.
     """
     known = stored(signatures(items, item_key, "text", contained), "items")
-    parts = known.groupBy("part").agg(F.max(F.element_at("signature", -1)).alias("largest"))
-    # One number per size partition: at most 64.
-    largest = max((r.largest for r in parts.collect()), default=None)
+    largest = known.agg(F.max(F.element_at("signature", -1))).first()[0]
     if largest is None:
         largest = -(2**63)
     lookup = stored(known.select("item", F.explode("signature").alias("hash")), "signatures")
