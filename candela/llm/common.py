@@ -55,23 +55,27 @@ def words(text: Column) -> Column:
 
 
 class Recent(dict):
-    """Computed values of recently asked keys, at most ``2 * size`` of them.
+    """Computed values of recently asked texts, at most ``2 * size`` of them and ``2 * room`` characters or bytes of keys.
 
-    When ``size`` keys have gathered they become the old generation, which is
-    dropped when the next one is full; keys asked for again move on.
+    When a generation is full it becomes the old one, which is dropped when the next
+    is full; keys asked for again move on.  Keys longer than ``longest`` are computed
+    each time, so texts without white space do not pile up.
     """
 
-    def __init__(self, compute: Callable, size: int):
+    def __init__(self, compute: Callable, size: int, room: int = 1 << 24, longest: int = 1 << 12):
         super().__init__()
-        self.compute, self.size, self.old = compute, size, {}
+        self.compute, self.size, self.room, self.longest, self.old, self.used = compute, size, room, longest, {}, 0
 
     def __missing__(self, key):
+        if len(key) > self.longest:
+            return self.compute(key)
         value = self.old.get(key)
         if value is None:
             value = self.compute(key)
-        if len(self) >= self.size:
-            self.old = dict(self)
+        if len(self) >= self.size or self.used >= self.room:
+            self.old, self.used = dict(self), 0
             self.clear()
+        self.used += len(key)
         self[key] = value
         return value
 
