@@ -9,34 +9,70 @@ on either side, and the earlier one is marked as continued.
 
 from __future__ import annotations
 
+import re
+from array import array
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candela.llm.bpe import Codec, word_tokenizer
+from candela.llm.bpe import LETTERS, word_tokenizer
 from candela.llm.common import Recent, broadcast_if_small, map_texts, read_table, stored
+from candela.llm.token_counts import token_bytes
 
 # Tokens of a sequence, and the id that follows each document.
 SEQUENCE_TOKENS, END_ID = 2048, 1
 WORDS_REMEMBERED = 400_000
+# A word of Latin-1 letters with or without marks after it, but for apostrophes.
+PLAIN = re.compile(rf"([{LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
 
 _WORKER: dict = {}
 
 
-def _id_bytes(definition: str):
-    """A function from a text to its ids as little-endian unsigned 32-bit integers, kept for later tasks of this worker.
+class WordIds:
+    """Ids of whole texts as little-endian unsigned 32-bit integers, each distinct word encoded once.
 
-    Where white space only separates words, each distinct word is encoded once.
+    Needs a tokenizer for which white space only separates words; for others every text is encoded as a whole.
     """
-    if _WORKER.get("definition") != definition:
-        codec = Codec(definition)
-        words = Recent(lambda word: codec.word(word.decode())[0], WORDS_REMEMBERED)
-        apart = all(codec.whole(f"a{space}b")[0] == codec.whole("a")[0] + codec.whole("b")[0] for space in " \t\n\v\f\r")
 
-        def by_word(text: str) -> bytes:
-            return b"".join(map(words.__getitem__, text.encode().split()))
-
-        _WORKER.update(definition=definition, encode=by_word if apart else lambda text: codec.whole(text)[0])
-    return _WORKER["encode"]
+    def __init__(self, definition: str):
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
+        vocabulary = {s: i for s, i in self.tokenizer.get_vocab().items() if s not in special}
+        # White space never stands in a word, so a line break can mark a word's end.
+        ranks = token_bytes({s: i for s, i in vocabulary.items() if not s.endswith("</w>")}) | {
+            w + b"\n": i for w, i in token_bytes({s[:-4]: i for s, i in vocabulary.items() if s.endswith("</w>")}).items()}
+        self.merges = tiktoken.Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+        apart = all(self.whole(f"a{space}b") == self.whole("a") + self.whole("b") for space in " \t\n\v\f\r")
+        known = [case(s[:-4]) + end for s in sorted(vocabulary)[::40] if s.endswith("</w>") and s[:-4].isascii()
+                 for case in (str, str.capitalize) for end in ("", ",", "...")]
+        # Plain words may skip the normalizer and pre-tokenizer if that changes none of the vocabulary's own words.
+        self.plain = apart and all(self.merged(*found.groups()) == self.whole(w) for w in known if (found := PLAIN.fullmatch(w)))
+        self.words = Recent(self.word, WORDS_REMEMBERED)
+        self.encode = self.by_word if apart else self.whole
+
+    def whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def merged(self, letters: str, marks: str) -> bytes:
+        return array("I", self.merges.encode_ordinary(f"{letters.lower()}\n{marks}\n" if marks else f"{letters.lower()}\n")).tobytes()
+
+    def word(self, word: bytes) -> bytes:
+        text = word.decode()
+        found = self.plain and PLAIN.fullmatch(text)
+        return self.merged(*found.groups()) if found else self.whole(text)
+
+    def by_word(self, text: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, text.encode().split()))
+
+
+def _word_ids(definition: str) -> WordIds:
+    """This Python worker's encoder, which later tasks go on using."""
+    if _WORKER.get("definition") != definition:
+        _WORKER.update(definition=definition, own=WordIds(definition))
+    return _WORKER["own"]
 
 
 def token_line(docs: DataFrame, definition: str, key: str = "doc_id", text: str = "text", end: int = END_ID) -> DataFrame:
@@ -49,7 +85,7 @@ def token_line(docs: DataFrame, definition: str, key: str = "doc_id", text: str
     def start():
         from pyspark import TaskContext
 
-        encode, part, ending = _id_bytes(shared.value), TaskContext.get().partitionId(), end.to_bytes(4, "little")
+        encode, part, ending = _word_ids(shared.value).encode, TaskContext.get().partitionId(), end.to_bytes(4, "little")
         total = 0
 
         def placed(texts):
