@@ -15,9 +15,6 @@ from candela.sources.workspace import new_run_dir
 SPACES = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
-# Column that tells rows apart where ids are missing or repeated.
-ROW = "_row"
-
 # Rows of a stored table that may be broadcast: a few dozen MB at most.
 BROADCAST_ROWS = 500_000
 
@@ -36,17 +33,25 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def stored_with_row_keys(df: DataFrame, label: str) -> DataFrame:
-    """``df`` stored with a bigint ``ROW`` that no two rows share; storing it keeps the keys the same in every read."""
-    return stored(df.withColumn(ROW, F.monotonically_increasing_id()), label)
+def stored_with_row_keys(df: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """``df`` stored with a bigint column that no two rows share, and that column's name, which ``df`` does not use.
+
+    Tells rows apart where ids are missing or repeated; storing it keeps the keys the same in every read.
+    """
+    name = "_row"
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return stored(df.withColumn(name, F.monotonically_increasing_id()), label), name
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, weight: Column | None = None) -> DataFrame:
     """``df`` marked for broadcast when it was counted to hold at most ``max_rows`` rows.
 
     Meant for stored tables of narrow rows, whose count is read from file footers.
+    Rows that hold lists give their length as ``weight``.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    size = df.count() if weight is None else df.agg(F.coalesce(F.sum(weight), F.lit(0))).first()[0]
+    return F.broadcast(df) if size <= max_rows else df
 
 
 def words(text: Column) -> Column:

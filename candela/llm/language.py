@@ -16,11 +16,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm.common import map_texts, read_table
+from candela.llm.common import broadcast_if_small, map_texts, read_table, stored
 
 ORDER = 4
 # Labelled documents per language that a model is fitted on, in expectation.
 SAMPLE_DOCS = 2000
+# Labelled documents from which on a language sets some aside for calibration.
+LEAST_CALIBRATED = 100
 UNKNOWN = "und"
 # Four 16-bit characters fill a code; masks keep the last n of them.
 MASKS = [0, *[np.uint64(2 ** (16 * n) - 1) for n in range(1, ORDER + 1)]]
@@ -110,14 +112,19 @@ class Models:
 
 
 def _labelled(docs: DataFrame, label: Column, per_language: int) -> DataFrame:
-    """``text`` and ``label`` of about ``per_language`` documents of each language, chosen by hash."""
+    """``text``, ``label`` and ``unseen`` of about ``per_language`` documents of each language, chosen by hash.
+
+    A quarter is left ``unseen`` for calibration, but none of a language with few documents.
+    """
     known = docs.select("doc_id", "text", label.alias("label")).filter("label IS NOT NULL AND text IS NOT NULL")
     counts = {r.label: r["n"] for r in known.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if not counts:
-        raise ValueError("no labelled documents to learn languages from")
+        return known.withColumn("unseen", F.lit(False))
     rates = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, min(1.0, per_language / n))])
-    return known.filter(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < F.get(F.array(
-        F.element_at(rates, F.col("label"))), F.lit(0)) * 1_000_000)
+    many = F.col("label").isin([name for name, n in counts.items() if n >= LEAST_CALIBRATED])
+    unseen = many & (F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(4)) == 0)
+    chosen = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < F.element_at(rates, F.col("label")) * 1_000_000
+    return known.filter(chosen).select("doc_id", "text", "label", unseen.alias("unseen"))
 
 
 def _gram_counts(batches):
@@ -134,15 +141,15 @@ def _gram_counts(batches):
             ["label", "gram", "n"])
 
 
-def learn(docs: DataFrame, label: str = "lang", sample: int = SAMPLE_DOCS) -> tuple[Models, dict[str, tuple]]:
+def learn(docs: DataFrame, label: str = "lang", sample: int = SAMPLE_DOCS) -> tuple[Models | None, dict[str, tuple]]:
     """Language models and their calibration from the labelled rows of ``docs``.
 
     Returns the models and, per language, mean, largest deviation and spread of the
-    nats per letter over a quarter of the sample that the models did not see.
+    nats per letter over a quarter of the sample that the models did not see.  Without a
+    labelled letter there are no models.
     """
     chosen = _labelled(docs, F.col(label), sample)
-    unseen = F.pmod(F.xxhash64("doc_id", F.lit("calibrate")), F.lit(4)) == 0
-    rows = chosen.filter(~unseen).select("label", "text").mapInArrow(_gram_counts, "label string, gram long, n long")
+    rows = chosen.filter("NOT unseen").select("label", "text").mapInArrow(_gram_counts, "label string, gram long, n long")
     found = rows.groupBy("label", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     counts = {}
     for name, group in found.groupby("label"):
@@ -150,8 +157,10 @@ def learn(docs: DataFrame, label: str = "lang", sample: int = SAMPLE_DOCS) -> tu
         order = np.argsort(keys)
         if len(keys):
             counts[name] = keys[order], group["n"].to_numpy(np.float64)[order]
+    if not counts:
+        return None, {}
     models = Models(counts)
-    seen = score(chosen.filter(unseen), models).filter("size >= 20")
+    seen = score(chosen.filter("unseen"), models).filter("size >= 20")
     seen = seen.groupBy("best").agg(F.avg("nats").alias("mean"), F.max("nats").alias("most"),
                                     F.stddev_pop("nats").alias("spread"))
     return models, {r.best: (r["mean"], r["most"] - r["mean"], r["spread"]) for r in seen.collect()}
@@ -183,14 +192,19 @@ def score(docs: DataFrame, models: Models, key: str = "doc_id", text: str = "tex
     return map_texts(docs, key, text, "best string, nats double, score double, size long", start)
 
 
-def identify(docs: DataFrame, models: Models, calibration: dict[str, tuple], key: str = "doc_id",
+def identify(docs: DataFrame, models: Models | None, calibration: dict[str, tuple], key: str = "doc_id",
              text: str = "text") -> DataFrame:
     """``key``, ``lang_pred``, ``score`` and ``rejected`` of every row.
 
     NULL texts and texts without a letter are ``und`` and rejected.  Others are
     rejected when their nats per letter exceed twice the largest deviation seen in
     calibration, plus an allowance that shrinks with the square root of the length.
+    Languages without calibration are never rejected.  Without models every text is
+    ``und``, and those with a letter are not rejected.
     """
+    if models is None:
+        letters = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+        return docs.select(F.col(key).alias(key), F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), (~letters).alias("rejected"))
     known = [F.when(F.col("best") == name, mean + 2 * most + 4 * spread + 12 / F.sqrt("size"))
              for name, (mean, most, spread) in calibration.items()]
     limit = F.coalesce(*known, F.lit(float("inf")))
@@ -211,7 +225,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents whose language is identified, with all their columns."""
-    rows = docs.select(F.struct("*").alias("row"))
-    found = identify(rows, *learn(docs.filter(~_held_out())), key="row", text="row.text")
-    return found.filter("NOT rejected").select("row.*")
+    """The documents whose language is identified, with all their columns.
+
+    What is decided depends on the text alone, so rejected rows are recognised by 128 bits of hashes of their text.
+    """
+    hashes = F.struct(F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b"))
+    found = identify(docs.select(hashes.alias("hashes"), "text"), *learn(docs.filter(~_held_out())), key="hashes")
+    rejected = stored(found.filter("rejected").select("hashes.*").distinct(), "rejected")
+    hit = (hashes["a"] == rejected["a"]) & (hashes["b"] == rejected["b"])
+    return docs.join(broadcast_if_small(rejected), hit, "left_anti")

@@ -201,7 +201,14 @@ class Page(HTMLParser):
         return "\n".join(text for text, keep in zip(self.text, chosen, strict=True) if keep and text)
 
 
-def learn(pages: DataFrame, sample: int = SAMPLE_PAGES) -> BoostedTrees:
+class Surroundings:
+    """Stands in for the model where no page marks its article: all text counts but what is named as surroundings."""
+
+    def log_odds(self, features: np.ndarray) -> np.ndarray:
+        return np.where(features[:, 1] > 0, -1.0, 1.0)
+
+
+def learn(pages: DataFrame, sample: int = SAMPLE_PAGES) -> BoostedTrees | Surroundings:
     """The model, from about ``sample`` pages chosen by hash among those that mark one article.
 
     Copies of a page count as one, so a page that fills much of the table is read once.
@@ -224,12 +231,12 @@ def learn(pages: DataFrame, sample: int = SAMPLE_PAGES) -> BoostedTrees:
     found = map_texts(chosen, "page", "html", columns, lambda: describe).filter("labels IS NOT NULL").collect()
     found.sort(key=lambda r: r.page)
     if not found:
-        raise ValueError("no page marks its article, so there is nothing to learn from")
+        return Surroundings()
     labels = np.concatenate([r.labels for r in found]).astype(float)
     return BoostedTrees(np.concatenate([r.features for r in found]).reshape(len(labels), -1), labels)
 
 
-def extract(pages: DataFrame, model: BoostedTrees, key: str = "page_id", html: str = "html") -> DataFrame:
+def extract(pages: DataFrame, model: BoostedTrees | Surroundings, key: str = "page_id", html: str = "html") -> DataFrame:
     """``key`` and the main ``text`` of every row; NULL and empty pages, and pages without any, have "".
 
     White space inside a block becomes one space, and blocks are joined by line breaks.

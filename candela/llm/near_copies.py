@@ -18,12 +18,13 @@ task compares each pair of blocks, so no pair is left out and none leaves a task
 from __future__ import annotations
 
 import hashlib
+from array import array
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candela.llm.common import ROW, broadcast_if_small, map_texts, read_table, stored, stored_with_row_keys
+from candela.llm.common import broadcast_if_small, map_texts, read_table, stored, stored_with_row_keys
 from candela.llm.components import components
 from candela.llm.shingles import mixed, shingle_sets
 
@@ -64,24 +65,54 @@ def _profiles():
     return profile
 
 
+def _rarest(sets: list[np.ndarray], similarity: int) -> list[list[int]]:
+    """The rarest shingles of each set, so many that two sets of ``similarity`` percent share one of them."""
+    sizes = np.array([len(s) for s in sets])
+    every, of, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Numbers in order of rarity; within a set the smallest come first.
+    number = np.empty(len(every), np.int64)
+    number[np.argsort(holders, kind="stable")] = np.arange(len(every))
+    needed = sizes - -(-similarity * sizes // 100) + 1
+    return [np.sort(part)[:n].tolist() for part, n in zip(np.split(number[of], np.cumsum(sizes)[:-1]), needed.tolist(), strict=True)]
+
+
 def linked(sets: list[np.ndarray], similarity: int = SIMILARITY) -> np.ndarray:
-    """For every set the position of the first one it is connected with by links of ``similarity`` percent."""
-    root = np.arange(len(sets))
-    symbols = np.stack([signature(s) for s in sets])
+    """For every set the position of the first one it is connected with by links of ``similarity`` percent.
+
+    A set is compared only with earlier ones that hold one of its rarest shingles, and
+    with one of each group of connected sets at a time: a link with it spares the others.
+    """
+    root, asked = np.arange(len(sets)), np.full(len(sets), -1)
     sizes = np.array([len(s) for s in sets])
-    # Likely links first: what they connect needs no further comparison.
-    for differences in (CHUNKS * SYMBOLS // 10, DISTANCE):
-        for i in range(1, len(sets)):
-            open_ = np.flatnonzero(root[:i] != root[i])
-            small, large = np.minimum(sizes[open_], sizes[i]), np.maximum(sizes[open_], sizes[i])
-            open_ = open_[100 * small >= similarity * large]
-            open_ = open_[(symbols[open_] != symbols[i]).sum(1) <= differences]
-            for j in open_.tolist():
-                if root[j] != root[i]:
-                    both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                    if 100 * both >= similarity * (sizes[i] + sizes[j] - both):
-                        low, high = sorted((root[i], root[j]))
-                        root[root == high] = low
+    holders: dict[int, array] = {}
+    # Shingles whose holders are all connected.
+    joined: set[int] = set()
+    for i, rare in enumerate(_rarest(sets, similarity)):
+        for shingle in rare:
+            held = holders.get(shingle)
+            if held is None or (shingle in joined and root[held[0]] == root[i]):
+                continue
+            open_ = np.array(held)
+            while len(open_ := open_[(root[open_] != root[i]) & (asked[open_] != i)]):
+                tried = open_[np.unique(root[open_], return_index=True)[1]]
+                asked[tried] = i
+                small, large = np.minimum(sizes[tried], sizes[i]), np.maximum(sizes[tried], sizes[i])
+                tried = tried[100 * small >= similarity * large]
+                if not len(tried):
+                    continue
+                other = np.concatenate([sets[j] for j in tried.tolist()])
+                at = np.minimum(np.searchsorted(sets[i], other), sizes[i] - 1)
+                both = np.add.reduceat(sets[i][at] == other, np.append(0, np.cumsum(sizes[tried])[:-1]), dtype=np.int64)
+                for j in tried[100 * both >= similarity * (sizes[i] + sizes[tried] - both)].tolist():
+                    low, high = sorted((root[i], root[j]))
+                    root[root == high] = low
+        for shingle in rare:
+            held = holders.setdefault(shingle, array("q"))
+            if not held:
+                joined.add(shingle)
+            elif shingle in joined and root[held[0]] != root[i]:
+                joined.discard(shingle)
+            held.append(i)
     return root
 
 
@@ -121,6 +152,17 @@ def _blocks(members: DataFrame) -> DataFrame:
         "node", F.xxhash64("family", F.least("block", "partner"), F.greatest("block", "partner")).alias("group"))
 
 
+def _shared_keys(keys: DataFrame) -> DataFrame:
+    """Links between the nodes that share a ``key``: at most one for each node, and a few between first holders.
+
+    A node is linked with the smallest first holder of its keys, and the other first holders with that one.
+    """
+    first = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first != last").drop("last")
+    held = keys.join(first, "key").groupBy("node").agg(F.collect_set("first").alias("firsts"))
+    return held.select(F.explode(F.array_append("firsts", F.col("node"))).alias("node"), F.array_min("firsts").alias("first")).filter(
+        "node != first").distinct()
+
+
 def group_copies(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` of every row of ``docs``.
 
@@ -136,9 +178,7 @@ def group_copies(docs: DataFrame) -> DataFrame:
     standing = classes.select("same", F.col("node").alias("doc_id"))
     keys = found.filter("keys IS NOT NULL").join(standing, ["same", "doc_id"]).select(
         F.col("doc_id").alias("node"), F.explode("keys").alias("key"))
-    first = F.min("node").over(Window.partitionBy("key").orderBy("node"))
-    shared = keys.select("node", first.alias("first")).filter("node != first").distinct()
-    families = components(shared).withColumnRenamed("component", "family")
+    families = components(_shared_keys(stored(keys, "keys"))).withColumnRenamed("component", "family")
     members = classes.select("node", "n_shingles").join(families, "node")
     groups = stored(_blocks(members), "families")
     texts = rows.withColumnRenamed("doc_id", "node").join(broadcast_if_small(groups), "node")
@@ -163,12 +203,12 @@ def keep_first_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
     Rows are told apart by a key of their own, so ``doc_id`` may be missing or repeated.
     """
-    rows = stored_with_row_keys(docs, "compared")
-    grouped = group_copies(rows.select(F.col(ROW).alias("doc_id"), "text"))
-    copies = stored(grouped.filter("NOT kept").select(F.col("doc_id").alias(ROW), "component_id"), "copies")
+    rows, row = stored_with_row_keys(docs, "compared")
+    grouped = group_copies(rows.select(F.col(row).alias("doc_id"), "text"))
+    copies = stored(grouped.filter("NOT kept").select(F.col("doc_id").alias(row), "component_id"), "copies")
     members = copies.union(copies.select("component_id", "component_id").distinct())
-    known = stored(members.join(rows.select(ROW, "doc_id"), ROW), "members")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", ROW))
-    stay = known.groupBy("component_id").agg(first.alias("first")).select(F.col(f"first.{ROW}").alias(ROW))
-    gone = stored(known.select(ROW).join(stay, ROW, "left_anti"), "removed")
-    return rows.join(broadcast_if_small(gone), ROW, "left_anti").select(docs.columns)
+    known = stored(members.join(rows.select(row, "doc_id"), row), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", row))
+    stay = known.groupBy("component_id").agg(first.alias("first")).select(F.col(f"first.{row}").alias(row))
+    gone = stored(known.select(row).join(stay, row, "left_anti"), "removed")
+    return rows.join(broadcast_if_small(gone), row, "left_anti").select(docs.columns)

@@ -10,7 +10,7 @@ from candela.llm import contamination
 
 def grams(text):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+    return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
 def test_found_items_equal_those_of_all_pairs(spark):
@@ -18,7 +18,7 @@ def test_found_items_equal_those_of_all_pairs(spark):
     rng = random.Random(8)
     prose = lambda n: [rng.choice("abcdefghijklmnop") * rng.randint(1, 3) for _ in range(n)]
     items = [(i, " ".join(prose(rng.choice([5, 9, 15, 40, 200])))) for i in range(30)] + [(30, "too short"), (31, None), (None, "a b c d e")]
-    docs = [(0, None), (1, ""), (2, "a b c d e")]
+    docs = [(0, None), (1, ""), (2, "Too short!")]
     for i in range(3, 160):
         words = prose(rng.choice([0, 10, 300, 5000]))
         said = items[rng.randrange(30)][1].split()
@@ -38,7 +38,7 @@ def test_found_items_equal_those_of_all_pairs(spark):
         spark.createDataFrame(items, "item_id long, text string"))
     got = {(r.doc_id, r.item_id): r.containment for r in found.collect()}
     assert {k: v for k, v in got.items() if k[1] is not None} == pytest.approx({k: v for k, v in want.items() if k[1] is not None})
-    assert len(got) > 50
+    assert len(got) > 50 and got[2, 30] == 1
 
 
 def test_repeated_rows_null_keys_and_empty_tables(spark):

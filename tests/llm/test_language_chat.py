@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import zlib
 
 import numpy as np
 import pytest
@@ -62,9 +63,28 @@ def test_probabilities_sum_to_one(learned):
             assert total == pytest.approx(1, abs=1e-3)
 
 
-def test_no_labels_is_an_error(spark):
-    with pytest.raises(ValueError):
-        language.learn(spark.createDataFrame([(1, "a", None)], "doc_id long, text string, lang string"))
+def test_without_labels_no_language_is_named_or_rejected(spark):
+    docs = spark.createDataFrame([(1, "a", None), (2, "1", None), (3, None, None)], "doc_id long, text string, lang string")
+    got = language.identify(docs, *language.learn(docs)).collect()
+    assert [(r.doc_id, r.lang_pred, r.rejected) for r in got] == [(1, "und", False), (2, "und", True), (3, "und", True)]
+
+
+def test_a_language_with_one_document_is_learned(spark):
+    rows = [(i, invented("aa", 80, i), "aa") for i in range(20)] + [(1000, invented("zz", 80, 1), "zz")]
+    for shift in range(4):
+        docs = spark.createDataFrame([(i + shift, t, x) for i, t, x in rows], "doc_id long, text string, lang string")
+        assert language.learn(docs)[0].languages == ["aa", "zz"]
+
+
+def test_table_of_documents(spark, tmp_path):
+    rows = [(i, invented(lang, 60, i), lang) for i, lang in enumerate(["aa", "zz"] * 40)] + [(80, None, "aa")]
+    schema = "doc_id long, text string, lang string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/a/documents.parquet")
+    got = {r.doc_id: r for r in language.document_languages(spark, f"{tmp_path}/a").collect()}
+    assert all(got[i].held_out == (zlib.crc32(str(i).encode()) % 4 == 2) for i, _, _ in rows)
+    assert all(got[i].lang_pred == lang for i, text, lang in rows if text) and got[80].lang_pred == "und"
+    spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/b/documents.parquet")
+    assert language.document_languages(spark, f"{tmp_path}/b").count() == 0
 
 
 # Chat turns made up for the test.

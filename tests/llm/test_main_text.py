@@ -51,8 +51,16 @@ def test_odd_pages(spark, model):
     docs = spark.createDataFrame([(None, h) for h in odd], "page_id long, html string")
     rows = main_text.extract(docs, model).collect()
     assert len(rows) == len(odd) and all(r.text is not None for r in rows)
-    with pytest.raises(ValueError):
-        main_text.learn(docs)
+
+
+def test_pages_without_a_marked_article_lose_their_surroundings(spark, tmp_path):
+    rows = [(1, "u", "<nav>Menu</nav><div>Some text.</div><footer>End</footer>"), (2, "v", None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_path}/a/pages.parquet")
+    assert [tuple(r) for r in main_text.page_texts(spark, f"{tmp_path}/a").orderBy("page_id").collect()] == [
+        (1, "u", "Some text.", 10), (2, "v", "", 0)]
+    pages.limit(0).write.parquet(f"{tmp_path}/b/pages.parquet")
+    assert main_text.page_texts(spark, f"{tmp_path}/b").count() == 0
 
 
 def test_choices_never_contradict():
