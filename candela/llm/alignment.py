@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from candela.llm.common import read_table, stored
+from candela.llm.common import kept, read_table, release_memory, stored
 from candela.llm.token_counts import PRETOKEN, newer_characters, token_bytes
 
 # Bytes of text of a block, but for a single longer text.
@@ -37,7 +37,6 @@ RADIXES = 128
 FAN_IN = 1024
 
 FIGURES = ("n_a", "n_b", "n_groups", "n_links")
-_WORKER: dict = {}
 
 
 def _packed(*columns: np.ndarray) -> bytes:
@@ -247,9 +246,8 @@ def align_corpus(docs: DataFrame, definition: str, pieces: bytes, key: str = "do
         from pyspark import TaskContext
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        if _WORKER.get("shared") != shared.value:
-            _WORKER.update(shared=shared.value, own=Tokenizers(*shared.value))
-        own, arrow, number = _WORKER["own"], to_arrow_schema(schema), TaskContext.get().partitionId() << 32
+        own = kept(("aligned", shared.value), lambda: Tokenizers(*shared.value))
+        arrow, number = to_arrow_schema(schema), TaskContext.get().partitionId() << 32
         for batch in batches:
             sizes = np.asarray(batch.column(1).cast(pa.large_binary()).to_pandas().str.len(), np.int64)
             start = 0
@@ -265,6 +263,7 @@ def align_corpus(docs: DataFrame, definition: str, pieces: bytes, key: str = "do
                     [pa.array([number]), pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), about).cast(arrow.field("docs").type),
                      pa.array([records], pa.binary()), pa.array([runs], arrow.field("runs").type)], schema=arrow)
                 start, number = end, number + 1
+        release_memory()
 
     found = stored(rows.mapInArrow(blocks, schema), "aligned-blocks")
     runs = found.select("block", F.explode("runs").alias("run")).select("run.radix", "block", "run.pairs")

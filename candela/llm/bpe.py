@@ -25,7 +25,7 @@ from pathlib import Path
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from candela.llm.common import Recent, map_texts, read_table
+from candela.llm.common import Recent, kept, map_texts, read_table
 
 # A word with the white space before it, or white space at the end.
 PIECE = re.compile(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
@@ -44,8 +44,6 @@ SEAMS_REMEMBERED = 100_000
 # A random 32-bit number for each byte, from which the rolling hash is summed.
 ROLLED = np.random.RandomState(16).randint(0, 2**32, 256, np.uint32)
 
-_WORKER: dict = {}
-
 
 def chunks(data: bytes) -> list[bytes]:
     """``data`` cut before white space at content-defined places; the parts join to ``data``."""
@@ -140,9 +138,7 @@ class Codec:
 
 def codec(definition: str) -> Codec:
     """This Python worker's codec, which later tasks go on using."""
-    if _WORKER.get("definition") != definition:
-        _WORKER.update(definition=definition, codec=Codec(definition))
-    return _WORKER["codec"]
+    return kept(("codec", definition), lambda: Codec(definition))
 
 
 def encode(docs: DataFrame, definition: str, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -85,6 +85,43 @@ class Recent(dict):
         return value
 
 
+# What this Python worker keeps for later tasks, by the name "value", and what it was built from, by "of".
+_KEPT: dict = {}
+
+
+def kept(of: object, build: Callable) -> object:
+    """``build()``, or what it gave an earlier task of this Python worker for an equal ``of``.
+
+    Workers serve one operator after another, so only the latest value is kept.
+    """
+    if _KEPT.get("of") != of:
+        _KEPT.clear()
+        _KEPT.update(of=of, value=build())
+    _KEPT["used"] = True
+    return _KEPT["value"]
+
+
+def begun(start: Callable) -> Callable:
+    """``start()`` at the beginning of a task; what the worker kept for another operator is dropped."""
+    _KEPT["used"] = False
+    work = start()
+    if not _KEPT["used"]:
+        _KEPT.clear()
+    return work
+
+
+def release_memory() -> None:
+    """Give memory that a task no longer uses back to the system; the worker itself lives on."""
+    import ctypes
+
+    import pyarrow as pa
+
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_texts(docs: DataFrame, key: str, text: str, columns: str, start: Callable, rows: int = 512) -> DataFrame:
     """``docs[key]`` with new ``columns`` computed from whole texts in Python, partition by partition.
 
@@ -99,12 +136,13 @@ def map_texts(docs: DataFrame, key: str, text: str, columns: str, start: Callabl
         import pyarrow as pa
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        arrow, work = to_arrow_schema(schema), start()
+        arrow, work = to_arrow_schema(schema), begun(start)
         for batch in batches:
             for at in range(0, batch.num_rows, rows):
                 part = batch.slice(at, rows)
                 made = work(part.column(1).to_pylist())
                 arrays = [pa.array(x, field.type) for x, field in zip(made, list(arrow)[1:], strict=True)]
                 yield pa.RecordBatch.from_arrays([part.column(0).cast(arrow.field(0).type), *arrays], schema=arrow)
+        release_memory()
 
     return picked.mapInArrow(run, schema)

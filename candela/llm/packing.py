@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.llm.bpe import LETTERS, word_tokenizer
-from candela.llm.common import Recent, broadcast_if_small, map_texts, read_table, stored
+from candela.llm.common import Recent, broadcast_if_small, kept, map_texts, read_table, stored
 from candela.llm.token_counts import token_bytes
 
 # Tokens of a sequence, and the id that follows each document.
@@ -25,8 +25,6 @@ WORDS_REMEMBERED = 400_000
 # A word of Latin-1 letters with or without marks after it, but for apostrophes.
 PLAIN = re.compile(rf"([{LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
 
-_WORKER: dict = {}
-
 
 class WordIds:
     """Ids of whole texts as little-endian unsigned 32-bit integers, each distinct word encoded once.
@@ -70,9 +68,7 @@ class WordIds:
 
 def _word_ids(definition: str) -> WordIds:
     """This Python worker's encoder, which later tasks go on using."""
-    if _WORKER.get("definition") != definition:
-        _WORKER.update(definition=definition, own=WordIds(definition))
-    return _WORKER["own"]
+    return kept(("word ids", definition), lambda: WordIds(definition))
 
 
 def token_line(docs: DataFrame, definition: str, key: str = "doc_id", text: str = "text", end: int = END_ID) -> DataFrame:

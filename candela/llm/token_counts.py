@@ -16,7 +16,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm.common import Recent, map_texts, read_table
+from candela.llm.common import Recent, kept, map_texts, read_table
 
 # The pre-token pattern of byte-level BPE vocabularies of this family.
 PRETOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -26,8 +26,6 @@ REMEMBERED = 250_000
 # Longer pre-tokens are merged each time and not remembered.
 LONGEST_REMEMBERED = 64
 
-_WORKER: dict = {}
-
 
 def whole_tokens(definition: str) -> frozenset[str]:
     """The vocabulary strings that the tokenizer encodes alone as exactly one token."""
@@ -92,7 +90,8 @@ def _counter(shared: tuple[str, frozenset[str]]):
     from tokenizers import Tokenizer
 
     definition, proven = shared
-    if _WORKER.get("definition") != definition:
+
+    def build():
         parts = json.loads(definition)
         specials = [t["content"] for t in parts["added_tokens"]]
         vocabulary = {s: i for s, i in parts["model"]["vocab"].items() if s not in specials}
@@ -101,14 +100,15 @@ def _counter(shared: tuple[str, frozenset[str]]):
         def merged(piece: str) -> int:
             return 1 if piece in proven else len(merges.encode_ordinary(piece))
 
-        _WORKER.update(definition=definition, count=Recent(merged, REMEMBERED), merged=merged,
-                       newer=newer_characters(), tokenizer=Tokenizer.from_str(definition),
-                       special=regex.compile("|".join(map(regex.escape, specials)) or r"(?!)"))
-    count, merged, special, cut = _WORKER["count"], _WORKER["merged"], _WORKER["special"], regex.compile(PRETOKEN)
+        special = regex.compile("|".join(map(regex.escape, specials)) or r"(?!)")
+        return Recent(merged, REMEMBERED), merged, newer_characters(), Tokenizer.from_str(definition), special
+
+    count, merged, newer, tokenizer, special = kept(("token counts", definition), build)
+    cut = regex.compile(PRETOKEN)
 
     def tokens(text: str) -> int:
-        if not text.isascii() and not _WORKER["newer"].isdisjoint(text):
-            return len(_WORKER["tokenizer"].encode(text, add_special_tokens=False))
+        if not text.isascii() and not newer.isdisjoint(text):
+            return len(tokenizer.encode(text, add_special_tokens=False))
         total = 0
         for part in special.split(text):
             pieces = cut.findall(part)
