@@ -1,22 +1,19 @@
-"""Upserts into stored Bronze and Silver tables without a full rewrite.
-
-A mergeable Bronze table keeps, next to each row, the delivery that won it
-(``run_id`` and ``fetched_at``), so a later delivery replaces a row only when it
-is newer, whatever order deliveries arrive in, and merging the same rows twice
-changes nothing.  Bronze is stored partitioned by year of the bar: daily loads
-touch the latest year only, while a backfill or a re-adjusted history touches
-the years it revises.  Silver is stored partitioned by a hash bucket of the
-ticker, because every indicator of a ticker depends on its whole history:
-a changed ticker gets all of its Silver rows recomputed, other buckets stay as
-they are.
-
-A merge writes the touched partitions once, into new folders, and then makes
-them part of the table in one step (see ``candela.sources.versions``).  A merge
-that stops before that step has changed nothing and can be repeated.
+"""Bronze and Silver tables that take in later deliveries by appending rows.
+
+A Bronze table keeps every delivery it was given, with its ``run_id`` and ``fetched_at``.
+Reading takes the newest delivery of each ticker-day, so deliveries may arrive in any
+order, and a merge that stopped halfway or ran twice changes nothing when it is repeated.
+Rows are partitioned by year of the bar: a daily load adds to the latest year only, and
+looking up what it changed reads only the years it holds.
+
+A Silver table gets all rows of a changed ticker again, because every indicator depends
+on the whole history.  Their refresh counts once the ticker is listed with it, which
+happens after its rows are written; reading takes each ticker's last listed refresh.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from datetime import datetime
 from functools import reduce
@@ -29,16 +26,12 @@ from pyspark.sql import types as T
 from candela import schemas
 from candela.operators import ingest
 from candela.sources.tables import load_time
-from candela.sources.versions import VersionedTable
 
 BRONZE_COLUMNS = schemas.BRONZE.fieldNames()
 STORED_BRONZE = T.StructType(
     [*schemas.BRONZE.fields, T.StructField("run_id", T.LongType()), T.StructField("fetched_at", T.TimestampType())]
 )
 KEYS = ["ticker", "date"]
-ROWS_PER_BUCKET = 1_000_000
-# Merges after which replaced files are removed; a reader may take as long as that.
-KEPT_MERGES = 20
 
 
 def delivered_bronze(landed: DataFrame, loaded_at: datetime) -> DataFrame:
@@ -61,44 +54,46 @@ def same_key(left: str, right: str) -> Column:
     return reduce(and_, [F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")) for k in KEYS])
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finished writing to ``path`` at least once."""
+    done = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done)
+
+
 class BronzeTable:
-    """A stored Bronze table that accepts merges of newly landed bars, one writer at a time."""
+    """A stored Bronze table that accepts merges of newly landed bars."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path, STORED_BRONZE, "year", KEYS, kept=KEPT_MERGES)
+        self.spark, self.path = spark, path
 
     def exists(self) -> bool:
-        return self.table.exists()
-
-    def create(self, landed: DataFrame, loaded_at: datetime | None = None) -> None:
-        self.table.replace(delivered_bronze(landed, loaded_at or load_time()))
+        return _exists(self.spark, self.path)
+
+    def add(self, landed: DataFrame, loaded_at: datetime | None = None) -> None:
+        """Append the newest of these deliveries of each ticker-day."""
+        rows = delivered_bronze(landed, loaded_at or load_time()).hint("rebalance", "year")
+        rows.sortWithinPartitions("year", *KEYS).write.partitionBy("year").mode("append").parquet(self.path)
+
+    def current(self, years=None) -> DataFrame:
+        """The newest delivery of each ticker-day, with the time it was first loaded."""
+        if not self.exists():
+            return self.spark.createDataFrame([], STORED_BRONZE)
+        schema = T.StructType([*STORED_BRONZE.fields, T.StructField("year", T.IntegerType())])
+        rows = self.spark.read.schema(schema).parquet(self.path)
+        rows = rows if years is None else rows.where(F.col("year").isin(years))
+        values = [c for c in STORED_BRONZE.fieldNames() if c not in KEYS]
+        newest = F.struct(ingest.delivery_rank().alias("rank"), (-F.unix_micros("loaded_at")).alias("age"))
+        return rows.groupBy(*KEYS).agg(F.max_by(F.struct(*values), newest).alias("bar")).select(*KEYS, "bar.*")
 
     def read(self) -> DataFrame:
         """The Bronze rows, in Bronze columns."""
-        return self.table.read().select(*BRONZE_COLUMNS)
-
-    def _matched(self, landed: DataFrame) -> DataFrame:
-        """Each landed key with its newest delivery (``new``) and the stored one (``old``)."""
-        new = landed.groupBy(*KEYS).agg(F.max(ingest.delivery_rank()).alias("rank"))
-        # A calendar bounds the number of years, so only their partitions are read.
-        years = [r.year for r in landed.select(bar_year()).distinct().collect()]
-        old = self.table.read(years).select(*KEYS, ingest.delivery_rank().alias("rank"))
-        return new.alias("new").join(old.alias("old"), same_key("new", "old"), "left")
+        return self.current().select(*BRONZE_COLUMNS)
 
     def merge(self, landed: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
         """Merge landed rows; return the (ticker, date) keys that were inserted or replaced."""
         when = loaded_at or load_time()
-        newer = self._matched(landed).where(F.col("old.rank").isNull() | (F.col("old.rank") < F.col("new.rank")))
-        years = [r.year for r in newer.select("new.date").select(bar_year()).distinct().collect()]
-        if years:
-            new = delivered_bronze(landed.where(bar_year().isin(years)), when).alias("new")
-            old = self.table.read(years).withColumn("year", bar_year()).alias("old")
-            take_new = F.col("old.run_id").isNull() | (_rank("old") < _rank("new"))
-            rows = old.join(new, same_key("old", "new"), "full").select(
-                *[F.when(take_new, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c) for c in old.columns]
-            )
-            self.table.replace(rows, years)
-        return self.table.read(years).where(F.col("loaded_at") == F.lit(when).cast("timestamp")).select(*KEYS)
+        self.add(landed, when)
+        return self.current(_years(landed)).where(F.col("loaded_at") == F.lit(when).cast("timestamp")).select(*KEYS)
 
     def keys_won_by(self, landed: DataFrame) -> DataFrame:
         """The (ticker, date) keys whose stored row comes from these landed rows.
@@ -106,51 +101,46 @@ class BronzeTable:
         After a merge these are all keys it changed, and they are the same when the
         merge is repeated, so a job that stopped after merging can still name them.
         """
-        return self._matched(landed).where(F.col("old.rank") == F.col("new.rank")).select("new.ticker", "new.date")
+        new = landed.groupBy(*KEYS).agg(F.max(ingest.delivery_rank()).alias("rank"))
+        old = self.current(_years(landed)).select(*KEYS, ingest.delivery_rank().alias("rank"))
+        return new.alias("new").join(old.alias("old"), same_key("new", "old")).where(
+            F.col("old.rank") == F.col("new.rank")).select("new.ticker", "new.date")
 
 
-def _rank(side: str) -> Column:
-    return ingest.delivery_rank(f"{side}.fetched_at", f"{side}.run_id")
+def _years(landed: DataFrame) -> list[int]:
+    """The years of the bars; a calendar bounds their number."""
+    return [r.year for r in landed.select(bar_year()).distinct().collect()]
 
 
 class SilverTable:
     """A stored Silver table whose tickers can be recomputed one set at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, build: Callable[[DataFrame], DataFrame],
-                 rows_per_bucket: int = ROWS_PER_BUCKET):
+    def __init__(self, spark: SparkSession, path: str, build: Callable[[DataFrame], DataFrame]):
         """``build`` turns Bronze rows into Silver rows (per ticker, whole history)."""
-        self.table = VersionedTable(spark, path, schemas.SILVER, "bucket", KEYS, kept=KEPT_MERGES)
-        self.build, self.rows_per_bucket = build, rows_per_bucket
+        self.spark, self.rows, self.refreshes, self.build = spark, f"{path}/rows", f"{path}/refreshes", build
 
     def exists(self) -> bool:
-        return self.table.exists()
+        return _exists(self.spark, self.refreshes)
 
     def create(self, bronze: DataFrame) -> None:
-        """Build the whole table, in as many buckets as its size asks for."""
-        buckets = bronze.count() // self.rows_per_bucket + 1
-        self.table.replace(self.build(bronze).withColumn("bucket", ticker_bucket(buckets)), note=str(buckets))
+        """Build the Silver rows of every ticker."""
+        self.refresh(bronze, bronze)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        """Each ticker's rows from its last refresh."""
+        listed = self.spark.read.schema("ticker string, refresh long").parquet(self.refreshes)
+        last = listed.groupBy("ticker").agg(F.max("refresh").alias("refresh"))
+        schema = T.StructType([*schemas.SILVER.fields, T.StructField("refresh", T.LongType())])
+        return self.spark.read.schema(schema).parquet(self.rows).join(last, ["ticker", "refresh"]).select(*schemas.SILVER.fieldNames())
 
     def refresh(self, bronze: DataFrame, touched: DataFrame) -> int:
-        """Recompute every Silver row of the tickers in ``touched`` (a ``ticker`` column).
-
-        Rows of other tickers in the same buckets are copied unchanged.
-        Returns the number of recomputed tickers.
-        """
-        note = self.table.note()
-        bucket = ticker_bucket(int(note))
-        tickers = touched.select("ticker").distinct()
-        per_bucket = tickers.groupBy(bucket).count().collect()
-        if not per_bucket:
-            return 0
-        buckets = [r.bucket for r in per_bucket]
-        fresh = self.build(bronze.join(tickers, "ticker", "left_semi"))
-        kept = self.table.read(buckets).join(tickers, "ticker", "left_anti").select(*fresh.columns)
-        self.table.replace(kept.unionByName(fresh).withColumn("bucket", bucket), buckets, note)
-        return sum(r["count"] for r in per_bucket)
-
-
-def ticker_bucket(buckets: int) -> Column:
-    return F.pmod(F.xxhash64("ticker"), F.lit(buckets)).cast("int").alias("bucket")
+        """Recompute every Silver row of the tickers in ``touched`` (a ``ticker`` column); return their number."""
+        number = F.lit(time.time_ns()).alias("refresh")
+        tickers = touched.select("ticker").distinct().persist()
+        try:
+            fresh = self.build(bronze.join(tickers, "ticker", "left_semi")).select(*schemas.SILVER.fieldNames(), number)
+            fresh.sortWithinPartitions(*KEYS).write.mode("append").parquet(self.rows)
+            tickers.select("ticker", number).write.mode("append").parquet(self.refreshes)
+            return tickers.count()
+        finally:
+            tickers.unpersist()

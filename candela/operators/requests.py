@@ -29,6 +29,8 @@ from candela.operators.features import date_bounds, period_return, rsi_zone
 _EDGE_SPACE = "(?U)^\\s+|\\s+$"
 # What identifies a distinct period of a ticker.
 PERIOD = ("silver_ticker", "start_date", "end_date")
+# Items that a quantile sketch keeps; its error in rank is about a third of a percent.
+SKETCH_SIZE = 1000
 
 
 def ticker_key(col: Column) -> Column:
@@ -119,10 +121,9 @@ def _summaries(bars: DataFrame, *keys: str) -> DataFrame:
         F.count("volume").alias("volumes"), F.sum(F.col("volume").cast("double")).alias("volume"))
 
 
-def request_figures(requests: DataFrame, silver: DataFrame) -> DataFrame:
-    """Endpoints, volatility and mean volume per request and matched ticker with bars in the period."""
-    matched = matched_requests(requests, silver)
-    years = _years(matched.select(*PERIOD, "_data_first", "_data_last").distinct())
+def period_figures(periods: DataFrame, silver: DataFrame) -> DataFrame:
+    """Endpoints, volatility and mean volume of each distinct period (``PERIOD`` and the data's bounds) with bars."""
+    years = _years(periods)
     bars = silver.select(F.col("ticker").alias("silver_ticker"), F.year("date").alias("_year"),
                          "date", "close", "daily_return_pct", "volume")
     whole = years.where("_whole").join(_summaries(bars, "silver_ticker", "_year"), ["silver_ticker", "_year"])
@@ -137,7 +138,35 @@ def request_figures(requests: DataFrame, silver: DataFrame) -> DataFrame:
         F.try_divide(F.sum("volume"), F.sum("volumes")).alias("avg_volume"))
     squares = F.aggregate("returns", F.lit(0.0), lambda total, r: total + r["squares"] + r["n"] * F.pow(
         r["mean"] - F.col("mean"), F.lit(2)))
-    figures = merged.withColumn("volatility", F.when(F.col("n") > 1, F.sqrt(squares / (F.col("n") - 1))))
+    return merged.withColumn("volatility", F.when(F.col("n") > 1, F.sqrt(squares / (F.col("n") - 1))))
+
+
+def return_quantiles(requests: DataFrame, silver: DataFrame) -> DataFrame:
+    """The number, the median and the 5 % quantile of the daily returns in each request's period.
+
+    Quantiles come from mergeable sketches: one per ticker and whole year, and one for
+    each year that a period covers in part.  They are values of the period, off by less
+    than 1 % of its returns in rank.
+    """
+    matched = matched_requests(requests, silver)
+    years = _years(matched.select(*PERIOD, "_data_first", "_data_last").distinct())
+    bars = silver.where("daily_return_pct IS NOT NULL").select(
+        F.col("ticker").alias("silver_ticker"), F.year("date").alias("_year"), "date", "daily_return_pct")
+    sketch = F.kll_sketch_agg_double("daily_return_pct", SKETCH_SIZE).alias("sketch")
+    whole = years.where("_whole").join(bars.groupBy("silver_ticker", "_year").agg(sketch), ["silver_ticker", "_year"])
+    partly = years.where("NOT _whole").join(bars, ["silver_ticker", "_year"]).where("date BETWEEN start_date AND end_date")
+    pieces = whole.select(*PERIOD, "sketch").unionByName(partly.groupBy(*PERIOD, "_year").agg(sketch).drop("_year"))
+    merged = pieces.groupBy(*PERIOD).agg(F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
+    figures = merged.select(*PERIOD, F.kll_sketch_get_n_double("sketch").alias("returns"), *[
+        F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(name) for name, q in (("median_return", 0.5), ("bad_day_return", 0.05))])
+    return matched.select("request_id", *PERIOD).join(figures, list(PERIOD)).select(
+        "request_id", F.col("silver_ticker").alias("ticker"), "returns", "median_return", "bad_day_return")
+
+
+def request_figures(requests: DataFrame, silver: DataFrame) -> DataFrame:
+    """Endpoints, volatility and mean volume per request and matched ticker with bars in the period."""
+    matched = matched_requests(requests, silver)
+    figures = period_figures(matched.select(*PERIOD, "_data_first", "_data_last").distinct(), silver)
     return matched.select("request_id", *PERIOD).join(figures, list(PERIOD)).withColumnRenamed("silver_ticker", "ticker")
 
 

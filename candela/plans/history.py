@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candela.operators import history, quality
+from candela.operators import history, market, quality
 from candela.plans.layers import Layers
 from candela.sources import read_source, replace_table, table_dir
 
@@ -38,3 +38,18 @@ def bar_repairs(spark: SparkSession, root: str) -> DataFrame:
     """Ticker-days whose newest delivery is faulty, stored with the newest sound delivery that can replace each."""
     rows = quality.bar_repairs(read_source(spark, root, "landed_bars"))
     return replace_table(rows, f"{table_dir(spark, root)}/bar_repairs")
+
+
+def market_overview(spark: SparkSession, root: str) -> DataFrame:
+    """The market day by day: rising and falling tickers, and an equal-weight index beside the benchmark."""
+    return market.market_overview(rebased_prices(spark, root))
+
+
+def closest_peers(spark: SparkSession, root: str) -> DataFrame:
+    """The five tickers whose daily returns move most closely with each ticker's own."""
+    return market.closest_peers(rebased_prices(spark, root))
+
+
+def signal_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Which signals follow each other within a month, and how often."""
+    return market.signal_sequences(signal_events(spark, root))

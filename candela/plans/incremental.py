@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from candela.operators.merge import BronzeTable, SilverTable
 from candela.plans.layers import silver_frame
 from candela.sources import new_run_dir, read_source
-from candela.sources.tables import load_time
 
 CUTOFF = datetime(2016, 1, 1, tzinfo=timezone.utc)
 
@@ -25,8 +24,8 @@ def bronze_upsert(spark: SparkSession, root: str, cutoff: datetime = CUTOFF) ->
     """Bronze from bars fetched before ``cutoff``, then the later bars merged in."""
     before, after = _split_landed(spark, root, cutoff)
     table = BronzeTable(spark, f"{new_run_dir(spark, 'upsert')}/bronze_prices")
-    table.create(before, load_time())
-    table.merge(after, load_time())
+    table.add(before)
+    table.merge(after)
     return table.read()
 
 
@@ -35,9 +34,9 @@ def silver_incremental(spark: SparkSession, root: str, cutoff: datetime = CUTOFF
     before, after = _split_landed(spark, root, cutoff)
     run = new_run_dir(spark, "incremental")
     bronze = BronzeTable(spark, f"{run}/bronze_prices")
-    bronze.create(before, load_time())
+    bronze.add(before)
     silver = SilverTable(spark, f"{run}/silver_prices", silver_frame)
     silver.create(bronze.read())
-    touched = bronze.merge(after, load_time())
+    touched = bronze.merge(after)
     silver.refresh(bronze.read(), touched)
     return silver.read()

@@ -17,8 +17,7 @@ from candela import schemas
 from candela.operators import features as feat
 from candela.operators import indicators as ind
 from candela.operators import ingest
-from candela.sources import input_mark, load_time, read_source, replace_table, table_dir, with_load_time
-from candela.sources.versions import VersionedTable
+from candela.sources import content_mark, input_mark, load_time, read_source, replace_table, stored_table, table_dir, with_load_time
 
 # In the order in which they build on each other.
 LAYERS = ("bronze_prices", "silver_prices", "gold_ticker_summary", "gold_ml_features")
@@ -35,8 +34,8 @@ def bronze_frame(landed: DataFrame, tickers=None, start=None, end=None, loaded_a
 def silver_frame(bronze: DataFrame, rsi_period: int = 14, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """Silver rows from Bronze: windows over kept rows, recurrences over all rows, then the close filter.
 
-    The window step shuffles Bronze by ticker once; the grouped map reuses
-    that partitioning, so Silver costs a single exchange.
+    All windows partition by ticker, so Silver costs one exchange, and the
+    exponential means one more for their blocks.
     """
     bars = bronze.select(*[f.name for f in schemas.BARS.fields])
     windowed = ind.silver_windows(bars)
@@ -47,14 +46,16 @@ def silver_frame(bronze: DataFrame, rsi_period: int = 14, fast: int = 12, slow:
 class Layers:
     """The stored layers over the landed tables under ``root``.
 
-    A choice of tickers or dates has tables of its own.
+    A choice of tickers or dates has tables of its own.  Bars given as ``bars`` take the
+    place of the landed files; their content tells whether they changed.
     """
 
-    def __init__(self, spark: SparkSession, root: str, out_dir: str | None = None, tickers=None, start=None, end=None):
+    def __init__(self, spark: SparkSession, root: str, out_dir: str | None = None, tickers=None, start=None, end=None,
+                 bars: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.out_dir = out_dir or table_dir(spark, root, tickers, start, end)
-        self.tickers, self.start, self.end = tickers, start, end
+        self.tickers, self.start, self.end, self.bars = tickers, start, end, bars
         self.loaded_at = load_time()
         self._tables: dict[str, DataFrame] = {}
         self._mark: str | None = None
@@ -63,11 +64,12 @@ class Layers:
         return f"{self.out_dir}/{name}"
 
     def landed(self) -> DataFrame:
-        return read_source(self.spark, self.root, "landed_bars")
+        return read_source(self.spark, self.root, "landed_bars") if self.bars is None else self.bars
 
     def mark(self) -> str:
-        """Identifies the landed files, as first seen by this object."""
-        self._mark = self._mark or input_mark(self.spark, self.root, "landed_bars")
+        """Identifies the landed bars, as first seen by this object."""
+        if self._mark is None:
+            self._mark = input_mark(self.spark, self.root, "landed_bars") if self.bars is None else content_mark(self.bars)
         return self._mark
 
     def _rows(self, name: str) -> DataFrame:
@@ -82,16 +84,16 @@ class Layers:
     def rebuild(self, name: str) -> DataFrame:
         """Build a layer, replace its stored table and return that."""
         mark = self.mark()
-        self._tables[name] = replace_table(self._rows(name), self.path(name), note=mark)
+        self._tables[name] = replace_table(self._rows(name), self.path(name), mark=mark)
         return self._tables[name]
 
     def _current(self, name: str) -> DataFrame | None:
         """The stored table, if it was built from the present landed files."""
         if name not in self._tables:
-            stored = VersionedTable(self.spark, self.path(name))
-            if stored.note() != self.mark():
+            stored = stored_table(self.spark, self.path(name), self.mark())
+            if stored is None:
                 return None
-            self._tables[name] = stored.read()
+            self._tables[name] = stored
         return self._tables[name]
 
     def table(self, name: str) -> DataFrame:
@@ -116,3 +118,8 @@ class Layers:
     def refresh(self) -> dict[str, int]:
         """Rebuild all four tables in order and return their row counts."""
         return {name: self.rebuild(name).count() for name in LAYERS}
+
+    def keep_current(self) -> tuple[bool, dict[str, int]]:
+        """Rebuild the four tables unless all were built from the present landed bars; whether they were, and their row counts."""
+        updated = any(self._current(name) is None for name in LAYERS)
+        return updated, self.refresh() if updated else {name: self.table(name).count() for name in LAYERS}

@@ -143,6 +143,12 @@ def refresh_layers(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "table_name string, rows bigint")
 
 
+def refresh_if_changed(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the stored tables only if the landed files have changed since; to be run on a schedule."""
+    updated, counts = Layers(spark, root).keep_current()
+    return spark.createDataFrame([(name, updated, n) for name, n in counts.items()], "table_name string, updated boolean, rows bigint")
+
+
 def return_vs_volatility(spark: SparkSession, root: str) -> DataFrame:
     return feat.return_vs_volatility(Layers(spark, root).gold_summary())
 

@@ -685,7 +685,69 @@ SELECT n.ticker, n.date, n.run_id, n.faults, s.run_id AS repair_run_id, s.close
 FROM newest n LEFT JOIN sound s USING (ticker, date) WHERE len(n.faults) > 0
 """
 
+_DAILY_RETURNS = f"""
+SELECT ticker, date, previous, own, above FROM (
+  SELECT ticker, date, unlinked, lag(date) OVER w AS previous, close / lag(close) OVER w - 1 AS own,
+         close > avg(close) OVER (w ROWS 49 PRECEDING) * (1 + 1e-9) AS above
+  FROM ({REBASED_PRICES}) WINDOW w AS (PARTITION BY ticker ORDER BY date))
+WHERE own IS NOT NULL AND NOT unlinked
+"""
+
+MARKET_OVERVIEW = f"""
+WITH calendar AS (SELECT date, lag(date) OVER (ORDER BY date) AS previous FROM (SELECT DISTINCT date FROM ({REBASED_PRICES}))),
+members AS (SELECT ticker, date, above, CASE WHEN abs(own) <= 1e-9 THEN 0 ELSE own END AS own
+            FROM ({_DAILY_RETURNS}) JOIN calendar USING (date, previous)),
+days AS (SELECT date, count(*) AS members, count(*) FILTER (own > 0) AS rising, count(*) FILTER (own < 0) AS falling,
+                count(*) FILTER (above) AS above_sma50, avg(own) AS mean_return, max(own) FILTER (ticker = 'QXTM') AS benchmark
+         FROM members GROUP BY date)
+SELECT * EXCLUDE (benchmark), 100 * product(1 + mean_return) OVER w AS index_level,
+       100 * product(1 + coalesce(benchmark, 0)) OVER w AS benchmark_level
+FROM days WINDOW w AS (ORDER BY date)
+"""
+
+CLOSEST_PEERS = f"""
+WITH moves AS MATERIALIZED ({_DAILY_RETURNS}),
+pairs AS (SELECT a.ticker, b.ticker AS peer, corr(a.own, b.own) AS correlation, count(*) AS common_days
+          FROM moves a JOIN moves b ON a.date = b.date AND a.previous = b.previous AND a.ticker != b.ticker
+          GROUP BY ALL HAVING count(*) >= 50 AND max(a.own) - min(a.own) > 1e-9 AND max(b.own) - min(b.own) > 1e-9)
+SELECT ticker, CAST(row_number() OVER (PARTITION BY ticker ORDER BY correlation DESC, peer) AS INTEGER) AS rank,
+       peer, correlation, common_days
+FROM pairs QUALIFY rank <= 5
+"""
+
+REQUEST_FOLLOW_UP = f"""
+WITH prices AS MATERIALIZED (SELECT ticker, date, close FROM ({REBASED_PRICES})),
+asked AS (SELECT DISTINCT request_id, CAST(requested_at AS DATE) AS day,
+                 nullif(lower(regexp_replace(ticker, '{_EDGE_SPACE}', '', 'g')), '') AS key FROM report_requests),
+found AS (SELECT a.request_id, p.ticker, max(p.date) FILTER (p.date < a.day) AS asked_date,
+                 arg_max(p.close, p.date) FILTER (p.date < a.day) AS asked_close,
+                 max(p.date) AS latest_date, arg_max(p.close, p.date) AS latest_close
+          FROM asked a JOIN prices p ON lower(p.ticker) = a.key GROUP BY a.request_id, p.ticker)
+SELECT *, {_re("(latest_close - asked_close) / asked_close * 100", 2)} AS return_since FROM found WHERE asked_date IS NOT NULL
+"""
+
+REQUEST_REPLAY = f"""
+WITH answered AS MATERIALIZED (SELECT k.*, r.requested_at FROM (
+    SELECT request_id, ticker, start_date, end_date, max(date) AS now_date, arg_max(close, date) AS now_close,
+           arg_min(close, date) AS first_close FROM ({REQUEST_SLICE}) GROUP BY ALL) k
+  JOIN (SELECT DISTINCT request_id, requested_at FROM report_requests) r USING (request_id)),
+seen AS (SELECT a.request_id, a.ticker, l.date, l.adj_close AS close
+         FROM answered a JOIN ({LANDED_CLEAN}) l ON l.ticker = a.ticker AND l.fetched_at <= a.requested_at
+           AND l.date BETWEEN a.start_date AND a.end_date
+         QUALIFY row_number() OVER (PARTITION BY a.request_id, a.ticker, l.date ORDER BY l.fetched_at DESC, l.run_id DESC) = 1),
+past AS (SELECT request_id, ticker, max(date) AS then_date, arg_max(close, date) AS then_close, arg_min(close, date) AS first_then
+         FROM seen WHERE close IS NOT NULL GROUP BY ALL),
+both_times AS (SELECT request_id, ticker, now_date, now_close, {_re("(now_close - first_close) / nullif(first_close, 0) * 100", 2)} AS now_return,
+         then_date, then_close, {_re("(then_close - first_then) / nullif(first_then, 0) * 100", 2)} AS then_return
+         FROM answered LEFT JOIN past USING (request_id, ticker))
+SELECT *, (now_date, now_close, now_return) IS DISTINCT FROM (then_date, then_close, then_return) AS changed FROM both_times
+"""
+
 REFERENCE_SQL = {
+    "market_overview": MARKET_OVERVIEW,
+    "closest_peers": CLOSEST_PEERS,
+    "request_follow_up": REQUEST_FOLLOW_UP,
+    "request_replay": REQUEST_REPLAY,
     "rebased_prices": REBASED_PRICES,
     "calendar_bars": CALENDAR_BARS,
     "signal_backtest": SIGNAL_BACKTEST,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candela import functions as fn
+from candela.operators import follow_up, history
 from candela.operators import requests as req
 from candela.plans.layers import Layers
 from candela.sources import read_source, replace_table
@@ -102,3 +103,21 @@ def ticker_period_slice(spark: SparkSession, root: str) -> DataFrame:
     requests, silver, _ = _inputs(spark, root)
     rows = req.slice_rows(requests, silver)
     return rows.select("request_id", *silver.columns)
+
+
+def period_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """A typical and a bad day of each request's period: the median and the 5 % quantile of its daily returns."""
+    requests, silver, _ = _inputs(spark, root)
+    return req.return_quantiles(requests, silver)
+
+
+def request_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Each answered request beside the answer from the bars landed by the time it was made."""
+    requests, silver, layers = _inputs(spark, root)
+    return follow_up.replay(requests, layers.landed(), silver)
+
+
+def request_follow_up(spark: SparkSession, root: str) -> DataFrame:
+    """How each asset has moved since a user asked about it."""
+    prices = history.rebased_prices(read_source(spark, root, "landed_bars"))
+    return follow_up.price_at_request(read_source(spark, root, "report_requests"), prices)

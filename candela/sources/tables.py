@@ -7,14 +7,21 @@ the Parquet scan.  Layers are written as full replacements.
 
 from __future__ import annotations
 
+import logging
+import time
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candela import schemas
-from candela.sources.versions import VersionedTable
+
+log = logging.getLogger("candela")
+
+# Replaced copies of a table that stay for running readers, and the copies this process wrote, oldest first, per table.
+KEPT_COPIES = 2
+_MADE: dict[str, list[str]] = {}
 
 
 def table_path(root: str, name: str) -> str:
@@ -43,7 +50,14 @@ def input_mark(spark: SparkSession, root: str, name: str) -> str:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(root, name))
     seen = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
     found = files.agg(F.count("*").alias("files"), F.sum(seen).alias("mark")).first()
-    return f"{found.files}:{found.mark}"
+    return f"files{found.files}_{found.mark}"
+
+
+def content_mark(df: DataFrame) -> str:
+    """A text that changes whenever the rows of ``df`` do, whatever their order."""
+    seen = F.xxhash64(*df.columns).cast("decimal(38,0)")
+    found = df.agg(F.count("*").alias("rows"), F.sum(seen).alias("mark")).first()
+    return f"rows{found['rows']}_{found.mark}"
 
 
 def load_time() -> datetime:
@@ -56,13 +70,38 @@ def with_load_time(df: DataFrame, when: datetime | None = None) -> DataFrame:
     return df.withColumn("loaded_at", F.lit(when).cast("timestamp"))
 
 
-def replace_table(df: DataFrame, path: str, sort_keys=("ticker", "date"), note: str | None = None) -> DataFrame:
-    """Make ``df`` the content of the table at ``path`` and return the stored table.
+def finished(spark: SparkSession, path: str, sign: str = "_SUCCESS") -> list[str]:
+    """The folders in ``path`` that Spark finished writing, by name."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/*/{sign}")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(status.getPath().toString().removesuffix(f"/{sign}") for status in found)
+
+
+def stored_table(spark: SparkSession, path: str, mark: str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None if there is none or it was built from other input than ``mark`` names."""
+    copies = finished(spark, path)
+    if not copies or (mark is not None and not copies[-1].endswith(f"-{mark}")):
+        return None
+    return spark.read.parquet(copies[-1])
+
+
+def replace_table(df: DataFrame, path: str, sort_keys=("ticker", "date"), mark: str = "") -> DataFrame:
+    """Make ``df`` the content of the table at ``path``, log its row count and return the stored table.
 
-    Rows are sorted within each output file by ``sort_keys`` so that Parquet
-    row-group statistics let later scans skip by ticker and date.  ``df`` may read
-    the table it replaces, and running readers of the earlier rows go on.
+    Each copy is a folder of its own, and readers take the newest finished one.  So a
+    stop at any point leaves the earlier table, ``df`` may read the table it replaces, and
+    running readers go on.  Copies that this process wrote are removed once two newer
+    ones have replaced them.  Rows are sorted within each file by ``sort_keys``, so that
+    Parquet statistics let later scans skip by ticker and date.
     """
-    table = VersionedTable(df.sparkSession, path, df.schema, sort_keys=[k for k in sort_keys if k in df.columns])
-    table.replace(df, note=note)
-    return table.read()
+    spark, keys = df.sparkSession, [k for k in sort_keys if k in df.columns]
+    folder, written = f"{path}/{time.time_ns():020d}-{mark}", Observation()
+    rows = df.observe(written, F.count(F.lit(1)).alias("rows"))
+    (rows.sortWithinPartitions(*keys) if keys else rows).write.parquet(folder)
+    log.info("%s: %d rows stored", path.rsplit("/", 1)[-1], written.get["rows"])
+    made = _MADE.setdefault(path, [])
+    made.append(folder)
+    while len(made) > KEPT_COPIES + 1:
+        old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made.pop(0))
+        old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+    return spark.read.schema(df.schema).parquet(folder)

@@ -47,10 +47,7 @@ def bronze_stream(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        if table.exists():
-            table.merge(batch)
-        else:
-            table.create(batch)
+        table.add(batch)
         if changes is not None:
             table.keys_won_by(batch).write.mode("append").parquet(_batch_dir(changes, batch_id))
         log.info("bronze batch %d merged", batch_id)
@@ -74,7 +71,7 @@ def silver_stream(
     so the whole ticker is recomputed from the current Bronze.  Recomputing a
     ticker twice gives the same rows, which makes a replayed batch harmless.
     It may run beside the Bronze stream: changes are named only once Bronze holds
-    them, and the Bronze files that a refresh reads outlive the next merges.
+    them, and Bronze rows are never removed.
     """
     source = spark.readStream.schema(CHANGE_SCHEMA).parquet(f"{changes}/*")
 

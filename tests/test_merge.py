@@ -1,5 +1,6 @@
 """Merged tables: stops at any point, writes by several tasks, untouched tickers, reruns."""
 
+import logging
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
@@ -7,10 +8,10 @@ from pyspark.sql import functions as F
 
 from candela import schemas
 from candela.operators.merge import BronzeTable, SilverTable
-from candela.plans import pipeline
+from candela.plans import model, pipeline
 from candela.plans.layers import Layers, bronze_frame, silver_frame
-from candela.sources import new_run_dir
-from candela.sources.versions import VersionedTable
+from candela.sources import new_run_dir, stored_table
+from candela.sources.tables import KEPT_COPIES, finished
 from candela.streaming import bronze_stream, silver_stream
 
 
@@ -33,8 +34,7 @@ class Stopped(Exception):
 
 
 @pytest.mark.parametrize("place, batch", [
-    ("writing", 0), ("after the new version", 0),
-    ("before the new version", 1), ("after the new version", 1), ("naming changes", 1),
+    ("before adding", 0), ("after adding", 0), ("after adding", 1), ("naming changes", 1), ("refreshing", 1), ("listing", 1),
 ])
 def test_streams_survive_a_stop(spark, monkeypatch, place, batch):
     run = new_run_dir(spark, "stops")
@@ -59,14 +59,16 @@ def test_streams_survive_a_stop(spark, monkeypatch, place, batch):
     for number, drop in enumerate(drops):
         drop.coalesce(1).write.mode("append").parquet(f"{run}/landing")
         if number == batch:
-            if place == "writing":
-                # A folder without a finished version is what a stop during the write leaves.
-                drop.write.parquet(f"{run}/bronze/data-unfinished-{number}")
-                stop_once(VersionedTable, "replace")
-            elif place == "naming changes":
+            if place == "naming changes":
                 stop_once(BronzeTable, "keys_won_by")
+            elif place == "refreshing":
+                stop_once(SilverTable, "refresh")
+            elif place == "listing":
+                # Rows of a refresh that was never listed, as a stop between the two writes leaves them.
+                silver.read().selectExpr("*", "9000000000000000000 AS refresh").write.mode("append").parquet(silver.rows)
+                stop_once(SilverTable, "refresh")
             else:
-                stop_once(VersionedTable, "_commit", after=place.startswith("after"))
+                stop_once(BronzeTable, "add", after=place.startswith("after"))
             with pytest.raises(Exception, match="Stopped"):
                 both_streams()
         both_streams()
@@ -80,7 +82,7 @@ def test_older_delivery_and_missing_date(spark):
     table = BronzeTable(spark, f"{new_run_dir(spark, 'merge')}/bronze")
     first = delivery(spark, 5, "AAA", [10, 11])
     undated = first.limit(1).withColumn("date", F.lit(None).cast("date"))
-    table.create(first.unionByName(undated))
+    table.add(first.unionByName(undated))
     before = table.read().collect()
     assert table.merge(delivery(spark, 4, "AAA", [1, 2])).count() == 0
     assert table.merge(undated).count() == 0
@@ -99,11 +101,10 @@ def test_several_tasks_write_one_year(spark):
     size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     spark.conf.set(size, "200k")
     try:
-        table.create(landed)
+        table.add(landed)
     finally:
         spark.conf.unset(size)
-    assert set(table.table.parts()) == {"2024"}
-    assert len(table.read().inputFiles()) > 1
+    assert len([f for f in spark.read.parquet(table.path).inputFiles() if "year=2024" in f]) > 1
     assert table.read().count() == 40_000
 
 
@@ -115,9 +116,8 @@ def test_only_touched_tickers_are_recomputed(spark):
         return silver_frame(bronze).withColumn("sma_50", F.lit(next(marks)))
 
     bronze = bronze_frame(delivery(spark, 1, "AAA", [1, 2]).unionByName(delivery(spark, 1, "BBB", [3, 4])))
-    silver = SilverTable(spark, f"{new_run_dir(spark, 'touched')}/silver", build, rows_per_bucket=3)
+    silver = SilverTable(spark, f"{new_run_dir(spark, 'touched')}/silver", build)
     silver.create(bronze)
-    assert silver.table.note() == "2"
     assert silver.refresh(bronze, bronze.where("ticker = 'BBB'")) == 1
     assert {(r.ticker, r.sma_50) for r in silver.read().collect()} == {("AAA", 1.0), ("BBB", 2.0)}
 
@@ -135,8 +135,30 @@ def test_rerun_replaces_the_stored_layers(spark):
     delivery(spark, 2, "BBB", [5, 6]).write.mode("append").parquet(folder)
     assert {r.ticker for r in pipeline.list_tickers(spark, root).collect()} == {"AAA", "BBB"}
     assert old.count() == 60
-    table = VersionedTable(spark, Layers(spark, root).path("bronze_prices"), kept=5)
-    for _ in range(7):
+    for _ in range(4):
         Layers(spark, root).rebuild("bronze_prices")
-    assert table.read().count() == 62
-    assert len(table._found(f"{table.path}/data-*")) == 6
+    path = Layers(spark, root).path("bronze_prices")
+    assert stored_table(spark, path).count() == 62
+    assert len(finished(spark, path)) == KEPT_COPIES + 1
+
+
+def test_row_counts_are_reported(spark, caplog):
+    root = new_run_dir(spark, "landed")
+    delivery(spark, 1, "AAA", range(1, 61)).write.parquet(f"{root}/landed_bars.parquet")
+    with caplog.at_level(logging.INFO, "candela"):
+        pipeline.bronze_prices(spark, root)
+        pipeline.silver_prices(spark, root)
+        model.training_set(spark, root)
+    assert [m for m in caplog.messages if "stored" in m] == [
+        "bronze_prices: 60 rows stored", "silver_prices: 60 rows stored", "training_set: 59 rows stored"]
+
+
+def test_tables_are_rebuilt_only_for_changed_bars(spark):
+    out, first = new_run_dir(spark, "store"), delivery(spark, 1, "AAA", range(1, 61))
+    both = first.unionByName(delivery(spark, 2, "BBB", [5, 6]))
+    seen = []
+    for bars in (first, both, both.orderBy("date")):
+        updated, counts = Layers(spark, "", out, bars=bars).keep_current()
+        seen.append((updated, counts["bronze_prices"], finished(spark, f"{out}/bronze_prices")[-1]))
+    assert [s[:2] for s in seen] == [(True, 60), (True, 62), (False, 62)]
+    assert seen[1][2] == seen[2][2]
