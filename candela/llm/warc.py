@@ -4,7 +4,8 @@
 returns the list of files.  A file counts only if it is on the list, so those of
 tasks that failed or ran twice are never read.  ``read_archives`` reads the files in
 parallel and each from start to end with bounded memory: a record is decompressed
-piece by piece, framed by its Content-Length and checked against its digest.
+piece by piece, framed by its Content-Length and checked against its digests.
+``read_captures`` does the same for archives of other writers, such as a public crawl's.
 
 Files are opened through Arrow's file systems, which take local and mounted folders
 and the usual object stores and HDFS by their URIs.
@@ -14,9 +15,10 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -32,6 +34,10 @@ from candela.sources.workspace import new_run_dir
 LEAST_SHARED = 1000
 PIECE = 1 << 16
 END = b"\r\n\r\n"
+# Some web servers end their headers with bare line feeds.
+BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+# Payload bytes held by a reading task before it hands rows on, besides the record being read.
+HELD = 1 << 23
 
 
 class BrokenArchive(ValueError):
@@ -40,10 +46,14 @@ class BrokenArchive(ValueError):
 
 @dataclass(frozen=True)
 class Record:
-    """WARC headers, HTTP headers and payload; a revisit record has no payload of its own."""
+    """WARC and HTTP headers by lower-case name, the HTTP status and the payload.
+
+    A revisit record has no payload of its own; records other than HTTP messages have no HTTP headers.
+    """
 
     headers: dict[str, str]
     http: dict[str, str]
+    status: int | None
     payload: bytes
 
 
@@ -86,31 +96,82 @@ def _members(stream) -> Iterator[Iterator[bytes]]:
 
 
 def _fields(lines: bytes) -> dict[str, str]:
-    return dict(line.split(": ", 1) for line in lines.decode().split("\r\n")[1:])
+    """Header fields after the first line by lower-case name; values of a repeated name are joined by commas."""
+    found: dict[str, str] = {}
+    name = ""
+    for line in lines.decode(errors="replace").split("\n")[1:]:
+        if name and line[:1] in (" ", "\t"):
+            found[name] += " " + line.strip()
+        elif ":" in line:
+            name, value = (x.strip() for x in line.split(":", 1))
+            name = name.lower()
+            found[name] = f"{found[name]}, {value}" if name in found else value
+    return found
+
+
+def _unchunked(body: bytes) -> bytes | None:
+    """The content of a body sent in chunks; None if it does not consist of chunks, as many archives join them."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        length = body[at:end].partition(b";")[0].strip()
+        if not re.fullmatch(rb"[0-9A-Fa-f]+", length):
+            return None
+        if int(length, 16) == 0:
+            return b"".join(parts)
+        at = end + 2 + int(length, 16)
+        parts.append(body[end + 2:at])
+        at += 2
+    return None
+
+
+def _digest(value: str) -> tuple[str, bytes] | None:
+    """Algorithm and bytes of a digest such as ``sha1:...``, in base 32 or hex; None for unknown algorithms."""
+    name, _, text = value.partition(":")
+    name = name.lower().replace("-", "")
+    if name not in ("md5", "sha1", "sha256", "sha512"):
+        return None
+    if len(text) == 2 * hashlib.new(name).digest_size:
+        return name, bytes.fromhex(text)
+    return name, base64.b32decode(text.upper() + "=" * (-len(text) % 8))
+
+
+def _agrees(value: str | None, *contents: bytes | None) -> bool:
+    """Whether a digest is that of one of the contents, or there is none to check."""
+    known = _digest(value) if value else None
+    return known is None or any(hashlib.new(known[0], c).digest() == known[1] for c in contents if c is not None)
+
+
+def _record(data: bytes) -> Record:
+    head = data.find(END)
+    if head < 0:
+        raise BrokenArchive("a record has no end of headers")
+    headers = _fields(data[:head])
+    name, start = headers.get("warc-record-id"), head + len(END)
+    stop = start + int(headers.get("content-length", -1))
+    if not start <= stop <= len(data) or data[stop:].strip(b"\r\n"):
+        raise BrokenArchive(f"{name} is not as long as it says")
+    block = data[start:stop]
+    if not _agrees(headers.get("warc-block-digest"), block):
+        raise BrokenArchive(f"{name} does not match its digest")
+    if not headers.get("content-type", "").lower().startswith("application/http"):
+        http, status, payload, joined = {}, None, block, None
+    else:
+        blank = BLANK_LINE.search(block)
+        lines, payload = (block[:blank.start()], block[blank.end():]) if blank else (block, b"")
+        http, code = _fields(lines), re.match(rb"HTTP/\S+ +(\d{3})\b", lines)
+        status = int(code[1]) if code else None
+        joined = _unchunked(payload) if "chunked" in http.get("transfer-encoding", "").lower() else None
+    # The digest of a revisit, a cut payload or a segment is that of the whole payload, which is not here.
+    whole = headers.get("warc-type") != "revisit" and not headers.keys() & {"warc-truncated", "warc-segment-number"}
+    if whole and not _agrees(headers.get("warc-payload-digest"), payload, joined):
+        raise BrokenArchive(f"{name} does not match its digest")
+    return Record(headers, http, status, payload if joined is None else joined)
 
 
 def read_records(stream) -> Iterator[Record]:
-    """The records of one archive in order, each framed by its length and checked by its digest."""
+    """The records of one archive in order, each framed by its length and checked by its digests."""
     for member in _members(stream):
-        data = bytearray()
-        for piece in member:
-            data += piece
-        head = data.find(END)
-        if head < 0:
-            raise BrokenArchive("a record has no end of headers")
-        headers = _fields(bytes(data[:head]))
-        start, size = head + len(END), int(headers["Content-Length"])
-        if len(data) != start + size + len(END) or data[-len(END):] != END:
-            raise BrokenArchive(f"{headers['WARC-Record-ID']} is not as long as it says")
-        split = data.find(END, start)
-        http, payload = _fields(bytes(data[start:split])), bytes(data[split + len(END):start + size])
-        if headers["WARC-Type"] == "response" and hashlib.sha1(payload).digest() != _digest(headers):
-            raise BrokenArchive(f"{headers['WARC-Record-ID']} does not match its digest")
-        yield Record(headers, http, payload)
-
-
-def _digest(headers: dict[str, str]) -> bytes:
-    return base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:"))
+        yield _record(b"".join(member))
 
 
 def _page(urn: str | None) -> int | None:
@@ -153,9 +214,8 @@ def write_archives(records: DataFrame, folder: str, date: str = "2000-01-01T00:0
     return stored(rows, "archive-list").select(F.concat(F.lit(folder + "/"), "name").alias("path"), "records")
 
 
-def read_archives(archives: DataFrame) -> DataFrame:
-    """One row per record of the listed archives, with the full payload's size and digest."""
-    columns = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
+def _read(archives: DataFrame, columns: str, row: Callable[[Record], dict]) -> DataFrame:
+    """``row`` of every record of the archives at ``path``, one task per archive."""
     schema = to_arrow_schema(T.StructType.fromDDL(columns))
 
     def read(batches):
@@ -165,21 +225,46 @@ def read_archives(archives: DataFrame) -> DataFrame:
         for batch in batches:
             for path in batch.column("path").to_pylist():
                 system, name = fs.FileSystem.from_uri(path)
-                rows = []
+                rows, held = [], 0
                 with system.open_input_stream(name, compression=None) as stream:
-                    for r in read_records(stream):
-                        rows.append({
-                            "page_id": _page(r.headers["WARC-Record-ID"]), "payload_bytes": int(r.http["Content-Length"]),
-                            "payload_digest": _digest(r.headers).hex(), "record_type": r.headers["WARC-Type"],
-                            "refers_to": _page(r.headers.get("WARC-Refers-To"))})
-                        if len(rows) == 1000:
+                    for record in read_records(stream):
+                        rows.append(row(record))
+                        held += len(record.payload)
+                        if len(rows) == 1000 or held >= HELD:
                             yield pa.RecordBatch.from_pylist(rows, schema)
-                            rows = []
+                            rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     return archives.repartition(max(1, archives.count())).select("path").mapInArrow(read, columns)
 
 
+def read_archives(archives: DataFrame) -> DataFrame:
+    """One row per record of the archives that ``write_archives`` lists, with the full payload's size and digest."""
+    columns = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
+    return _read(archives, columns, lambda r: {
+        "page_id": _page(r.headers["warc-record-id"]), "payload_bytes": int(r.http["content-length"]),
+        "payload_digest": _digest(r.headers["warc-payload-digest"])[1].hex(), "record_type": r.headers["warc-type"],
+        "refers_to": _page(r.headers.get("warc-refers-to"))})
+
+
+def read_captures(archives: DataFrame) -> DataFrame:
+    """One row per record of any web archives: what was captured, when, and its payload.
+
+    ``archives`` has a ``path`` per ``.warc.gz`` file with one gzip member per record.
+    All record types are returned, ``warcinfo``, ``request`` and ``metadata`` included.
+    ``status`` and ``http`` are set for HTTP messages.  Chunks of a payload are joined; a
+    content encoding stays, as ``http`` says.  Headers that a record lacks are NULL, and a
+    record that contradicts its length or digests raises ``BrokenArchive``.
+    """
+    columns = ("record_id string, record_type string, target_uri string, captured_at string, refers_to string, "
+               "status int, http map<string, string>, payload binary")
+    return _read(archives, columns, lambda r: {
+        "record_id": r.headers.get("warc-record-id"), "record_type": r.headers.get("warc-type"),
+        "target_uri": r.headers.get("warc-target-uri"), "captured_at": r.headers.get("warc-date"),
+        "refers_to": r.headers.get("warc-refers-to"), "status": r.status, "http": list(r.http.items()), "payload": r.payload,
+    }).withColumn("captured_at", F.try_to_timestamp("captured_at"))
+
+
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """All pages written as web archives in the shared folder, and what reading them back gives."""
     records = mark_revisits(read_table(spark, root, "pages"))
