@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from bars import series, union
 from candela.operators import features as feat
 from candela.operators import indicators as ind
-from candela.plans.layers import silver_frame
+from candela.plans.layers import Layers, silver_frame
 
 
 def by_date(df, *cols):
@@ -25,6 +25,16 @@ def golden(spark):
     return bronze, silver
 
 
+def test_tasks_hold_few_tickers_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(ind, "TASK_BARS", 200)
+    landed = spark.range(4000).selectExpr(
+        "1L AS run_id", "concat('T', id % 200) AS ticker", "date_add(DATE '2024-01-01', CAST(id / 200 AS INT)) AS date",
+        *[f"1.0D + id AS {c}" for c in ("open", "high", "low", "close", "adj_close", "volume")], "TIMESTAMP '2025-01-01' AS fetched_at")
+    rows = Layers(spark, "made-up", bars=landed).bronze_rows()
+    tasks = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 4000 and max(tasks) < 800
+
+
 def test_plain_series(golden):
     _, silver = golden
     a = silver.where("ticker = 'A'")
