@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from candela import schemas
 from candela.operators import ingest
+from candela.operators.indicators import dealt_by_ticker
 from candela.sources.tables import load_time
 
 BRONZE_COLUMNS = schemas.BRONZE.fieldNames()
@@ -138,7 +139,8 @@ class SilverTable:
         number = F.lit(time.time_ns()).alias("refresh")
         tickers = touched.select("ticker").distinct().persist()
         try:
-            fresh = self.build(bronze.join(tickers, "ticker", "left_semi")).select(*schemas.SILVER.fieldNames(), number)
+            changed = dealt_by_ticker(bronze.join(tickers, "ticker", "left_semi"), bronze.count())
+            fresh = self.build(changed).select(*schemas.SILVER.fieldNames(), number)
             fresh.sortWithinPartitions(*KEYS).write.mode("append").parquet(self.rows)
             tickers.select("ticker", number).write.mode("append").parquet(self.refreshes)
             return tickers.count()
