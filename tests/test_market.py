@@ -3,6 +3,9 @@
 from collections import defaultdict
 from itertools import combinations, product
 
+import numpy as np
+import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from candela.operators import follow_up, market
@@ -35,6 +38,20 @@ def test_peers_do_not_depend_on_blocks(spark, data_dir, monkeypatch):
     assert len(whole) > 10
 
 
+def test_blocks_hand_on_closest_peers_only():
+    """Made-up returns of 40 tickers over 80 days, the last ticker with 30 days."""
+    rng, days = np.random.default_rng(2), np.arange(80)
+    own = rng.normal(size=(40, 80)) + rng.normal(size=80)
+    part = pd.DataFrame({"ticker": [f"T{k:02d}" for k in range(40)], "block": np.arange(40) % 2, "first": 0, "second": 1,
+                         "days": [days] * 39 + [days[:30]], "own": [*own[:39], own[39, :30]]})
+    found = market._closest(part, 5, 50)
+    assert (found.groupby("ticker").size() == 5).all() and set(found["ticker"]) == set(part["ticker"][:39])
+    whole = np.corrcoef(own[:39])
+    for ticker, peers in found.groupby("ticker"):
+        k = int(ticker[1:])
+        assert peers["correlation"].to_numpy() == pytest.approx(np.sort(whole[k, 1 - k % 2::2])[::-1][:5])
+
+
 def contains(sequence, pattern):
     at = 0
     for step in pattern:
