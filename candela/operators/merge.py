@@ -75,16 +75,20 @@ class BronzeTable:
         rows = delivered_bronze(landed, loaded_at or load_time()).hint("rebalance", "year")
         rows.sortWithinPartitions("year", *KEYS).write.partitionBy("year").mode("append").parquet(self.path)
 
-    def current(self, years=None) -> DataFrame:
-        """The newest delivery of each ticker-day, with the time it was first loaded."""
-        if not self.exists():
-            return self.spark.createDataFrame([], STORED_BRONZE)
+    def _deliveries(self, years=None) -> DataFrame:
+        """Every stored delivery."""
         schema = T.StructType([*STORED_BRONZE.fields, T.StructField("year", T.IntegerType())])
+        if not self.exists():
+            return self.spark.createDataFrame([], schema)
         rows = self.spark.read.schema(schema).parquet(self.path)
-        rows = rows if years is None else rows.where(F.col("year").isin(years))
+        return rows if years is None else rows.where(F.col("year").isin(years))
+
+    def current(self, years=None) -> DataFrame:
+        """The newest delivery of each ticker-day, with the time it was first loaded."""
         values = [c for c in STORED_BRONZE.fieldNames() if c not in KEYS]
         newest = F.struct(ingest.delivery_rank().alias("rank"), (-F.unix_micros("loaded_at")).alias("age"))
-        return rows.groupBy(*KEYS).agg(F.max_by(F.struct(*values), newest).alias("bar")).select(*KEYS, "bar.*")
+        dealt = self._deliveries(years).repartition("year", "ticker")
+        return dealt.groupBy("year", *KEYS).agg(F.max_by(F.struct(*values), newest).alias("bar")).select(*KEYS, "bar.*")
 
     def read(self) -> DataFrame:
         """The Bronze rows, in Bronze columns."""
@@ -101,9 +105,11 @@ class BronzeTable:
 
         After a merge these are all keys it changed, and they are the same when the
         merge is repeated, so a job that stopped after merging can still name them.
+        Only ranks are compared, so no prices move.
         """
-        new = landed.groupBy(*KEYS).agg(F.max(ingest.delivery_rank()).alias("rank"))
-        old = self.current(_years(landed)).select(*KEYS, ingest.delivery_rank().alias("rank"))
+        newest = F.max(ingest.delivery_rank()).alias("rank")
+        new = landed.groupBy(*KEYS).agg(newest)
+        old = self._deliveries(_years(landed)).groupBy(*KEYS).agg(newest)
         return new.alias("new").join(old.alias("old"), same_key("new", "old")).where(
             F.col("old.rank") == F.col("new.rank")).select("new.ticker", "new.date")
 

@@ -4,6 +4,7 @@ import logging
 from datetime import date, datetime, timedelta, timezone
 
 import pytest
+from bars import plan_text
 from pyspark.sql import functions as F
 
 from candela import schemas
@@ -108,6 +109,15 @@ def test_several_tasks_write_one_year(spark):
     assert table.read().count() == 40_000
 
 
+def test_changed_keys_are_found_without_reading_stored_prices(spark, tmp_path):
+    table, landed = BronzeTable(spark, f"{tmp_path}/bronze"), delivery(spark, 1, "AAA", [1.0, 2.0])
+    table.add(landed)
+    won = table.keys_won_by(landed)
+    schemas_read = [line for line in plan_text(won).splitlines() if line.startswith("ReadSchema")]
+    assert schemas_read and not any("close" in line for line in schemas_read)
+    assert won.count() == 2
+
+
 def test_only_touched_tickers_are_recomputed(spark):
     """Each build marks its rows, so rows left alone keep the first mark."""
     marks = iter([1.0, 2.0])
