@@ -50,7 +50,7 @@ def feed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count after every stage, from landed rows to the train and test sets."""
     layers = Layers(spark, root)
-    counts = {"landed_bars": layers.landed().count()}
+    counts = {"landed_bars": layers.landed_rows()}
     counts.update(layers.refresh())
     data = ModelData(layers)
     counts["training_set"] = data.training_set().count()

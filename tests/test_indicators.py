@@ -9,6 +9,7 @@ from bars import series, union
 from candela.operators import features as feat
 from candela.operators import indicators as ind
 from candela.plans.layers import Layers, silver_frame
+from candela.sources import tables
 
 
 def by_date(df, *cols):
@@ -25,16 +26,37 @@ def golden(spark):
     return bronze, silver
 
 
-def test_tasks_hold_few_tickers_however_many_there_are(spark, monkeypatch):
-    monkeypatch.setattr(ind, "TASK_BARS", 200)
-    landed = spark.range(4000).selectExpr(
+def many_tickers(spark):
+    """4,000 landed bars of 200 tickers."""
+    return spark.range(4000).selectExpr(
         "1L AS run_id", "concat('T', id % 200) AS ticker", "date_add(DATE '2024-01-01', CAST(id / 200 AS INT)) AS date",
         *[f"1.0D + id AS {c}" for c in ("open", "high", "low", "close", "adj_close", "volume")], "TIMESTAMP '2025-01-01' AS fetched_at")
-    rows = Layers(spark, "made-up", bars=landed).bronze_rows()
+
+
+def test_tasks_hold_few_tickers_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(ind, "TASK_BARS", 200)
+    rows = Layers(spark, "made-up", bars=many_tickers(spark)).bronze_rows()
     tasks = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(tasks) == 4000 and max(tasks) < 800
 
 
+def test_more_tasks_store_a_larger_table(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(tables, "TASK_ROWS", 100)
+    settings = {"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        layers = Layers(spark, "made-up", str(tmp_path), bars=many_tickers(spark))
+        for name in ("bronze_prices", "gold_ml_features"):
+            files = [r["count"] for r in layers.rebuild(name).groupBy(F.input_file_name()).count().collect()]
+            assert sum(files) == 4000 and max(files) < 800
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_plain_series(golden):
     _, silver = golden
     a = silver.where("ticker = 'A'")
